@@ -1,0 +1,20 @@
+"""Join helpers with a checked size for broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when its row count is proven to be at most this.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it; otherwise leave the choice to Spark.
+
+    Above the bound the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast from the measured size at run time.
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
