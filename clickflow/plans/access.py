@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from clickflow.functions import day_key
 from clickflow.operators import access_log as al
 from clickflow.operators import clicks, messages
+from clickflow.operators.clusters import client_traffic_clusters as cluster_clients
+from clickflow.operators.forecast import course_click_forecast as forecast_clicks
+from clickflow.operators.paths import course_transitions, visitor_sessions as sessionize
+from clickflow.operators.rank import course_rank as rank_courses
 from clickflow.sources import read_table
 
 _WITH_ARRIVAL = al.COORDS + ["timestamp"]
@@ -152,3 +156,23 @@ def click_backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
     return clicks.counter_rows(
         clicks.daily_course_clicks(course_rows), clicks.daily_referrer_clicks(al.referred_clicks(course_rows))
     )
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessionize(_parsed(spark, folder)).select("ip", "session_start", "session_end", "events", "courses")
+
+
+def course_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return course_transitions(_course_rows(spark, folder))
+
+
+def course_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return rank_courses(course_transitions(_course_rows(spark, folder)))
+
+
+def course_click_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_clicks(daily_course_clicks(spark, folder))
+
+
+def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_clients(_parsed(spark, folder))
