@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import decode_body, tokenize
@@ -78,3 +78,9 @@ def landed_file_inventory(text_lines: DataFrame, retry_suffix: str = "-retry.txt
         F.max("line_no").alias("last_line_no"),
         F.min("landed_at").alias("landed_at"),
     ).withColumn("retry", F.col("source").endswith(retry_suffix))
+
+
+def sample_per_batch(counts: DataFrame, rows: int = 10, group: str = "batch_start") -> DataFrame:
+    """At most ``rows`` rows of each batch, unchanged (a per-group limit, no global sort)."""
+    w = Window.partitionBy(group).orderBy("word")
+    return counts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= rows).drop("_n")

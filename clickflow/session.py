@@ -60,6 +60,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, stable across applications.
+
+    ``checkpoint_root`` adds a per-application subfolder; long-running jobs that
+    must find their checkpoint again after a restart live directly below this.
+    """
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if conf_dir:
+        return conf_dir.rstrip("/")
+    return checkpoint_root(spark).rsplit("/", 1)[0]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/clickflow/{name}-{uuid.uuid4().hex[:12]}"
