@@ -95,15 +95,16 @@ def distinct_visitors(course_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_visitors(course_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per day and course.
+def approx_distinct_visitors(course_rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct client addresses per day and course (DataSketches HLL).
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates well inside
-    a 5% error bound. The sketch is mergeable, so the result does not depend on
-    partitioning.
+    Small groups stay in the sketch's exact coupon-list mode; large ones use
+    2^lg_config_k registers (relative standard error about 1.04 / 2^(k/2),
+    0.4% for k = 16). Sketches merge across partitions, so the estimate does
+    not depend on row order or partitioning.
     """
     return course_rows.groupBy(day_key(F.col("ts")).alias("day"), "course_id").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("visitors_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).cast("double").alias("visitors_estimate")
     )
 
 

@@ -97,3 +97,89 @@ SELECT topic, "partition", CAST(count(*) AS BIGINT) AS rows,
        CAST(max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS BIGINT) AS missing_offsets
 FROM access_messages GROUP BY 1, 2
 """
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT topic, "partition", "offset", ip, ts, course_id, status_code, referer FROM c WHERE reason IS NULL
+"""
+
+ACCESS_LOG_REJECTS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT topic, "partition", "offset", line, reason FROM c WHERE reason IS NOT NULL
+"""
+
+# Referrer host: collapse '//' to '/', take the second '/'-piece when a non-empty piece follows.
+_HOST_SQL = "nullif(regexp_extract(replace(referer, '//', '/'), '^[^/]*/([^/]*)/+[^/]', 1), '')"
+
+DAILY_REFERRER_CLICKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+h AS (SELECT ts, course_id, {_HOST_SQL} AS host FROM c WHERE reason IS NULL AND course_id <> 0)
+SELECT strftime(ts, '%Y%m%d') AS day, host, course_id, CAST(count(*) AS BIGINT) AS click_count
+FROM h WHERE host IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REFERRED_SHARE_PER_COURSE_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+h AS (SELECT ts, course_id, {_HOST_SQL} AS host FROM c WHERE reason IS NULL AND course_id <> 0)
+SELECT strftime(ts, '%Y%m%d') AS day, course_id, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(count(host) AS BIGINT) AS referred, count(host) / count(*) AS share
+FROM h GROUP BY 1, 2
+"""
+
+DAY_OVER_DAY_COURSE_CLICKS_SQL = f"""
+WITH d AS ({DAILY_COURSE_CLICKS_SQL})
+SELECT d.day, d.course_id, d.click_count AS clicks, coalesce(p.click_count, 0) AS prev_clicks,
+       d.click_count - coalesce(p.click_count, 0) AS change
+FROM d LEFT JOIN d AS p
+  ON p.course_id = d.course_id
+ AND strptime(p.day, '%Y%m%d') = strptime(d.day, '%Y%m%d') - INTERVAL 1 DAY
+"""
+
+TOP_CLIENT_ADDRESSES_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+d AS (SELECT strftime(ts, '%Y%m%d') AS day, ip, CAST(count(*) AS BIGINT) AS requests
+      FROM c WHERE reason IS NULL GROUP BY 1, 2),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, ip) AS INTEGER) AS rank, ip, requests
+      FROM d)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+LATE_CLICK_REPORT_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+l AS (SELECT ts, (epoch_us(timezone('UTC', "timestamp")) - epoch_us(ts)) / 1e6 AS s FROM c WHERE reason IS NULL)
+SELECT strftime(ts, '%Y%m%d') AS day,
+       CASE WHEN s < 0 THEN 'early' WHEN s < 60 THEN 'lt_1m' WHEN s < 3600 THEN 'lt_1h'
+            WHEN s < 86400 THEN 'lt_1d' WHEN s < 604800 THEN 'lt_7d' ELSE 'ge_7d' END AS bucket,
+       CAST(count(*) AS BIGINT) AS lines
+FROM l GROUP BY 1, 2
+"""
+
+REJECTS_BY_REASON_DAY_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT strftime(timezone('UTC', "timestamp"), '%Y%m%d') AS day, reason, CAST(count(*) AS BIGINT) AS lines
+FROM c WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+SLIDING_COURSE_CLICKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+k AS (SELECT ts, course_id FROM c WHERE reason IS NULL AND course_id <> 0),
+w AS (SELECT course_id,
+             to_timestamp((floor(epoch(ts) / 600) * 600 - 600 * o)::DOUBLE)::TIMESTAMP AS window_start
+      FROM k, range(0, 6) AS t(o))
+SELECT window_start, course_id, CAST(count(*) AS BIGINT) AS click_count FROM w GROUP BY 1, 2
+"""
+
+DEDUPLICATED_DAILY_COURSE_CLICKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL.replace('FROM access_messages', 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages)')})
+SELECT strftime(ts, '%Y%m%d') AS day, course_id, CAST(count(*) AS BIGINT) AS click_count
+FROM c WHERE reason IS NULL AND course_id <> 0
+GROUP BY 1, 2
+"""
+
+CLICK_COUNT_BATCHES_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT to_timestamp(floor(epoch(timezone('UTC', "timestamp")) / 60) * 60)::TIMESTAMP AS batch_start,
+       strftime(ts, '%Y%m%d') AS day, course_id, CAST(count(*) AS BIGINT) AS click_count
+FROM c WHERE reason IS NULL AND course_id <> 0
+GROUP BY 1, 2, 3
+"""
