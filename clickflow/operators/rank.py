@@ -2,13 +2,15 @@
 
 Power iteration on DataFrames: every step joins the rank vector to the edge
 list and sums contributions per target. Mass held by nodes without out-edges is
-spread evenly, so ranks always sum to 1. Lineage is cut with reliable
-checkpoints, so a lost executor recomputes at most a few steps.
+spread evenly, so ranks always sum to 1. Every step is written as a reliable
+checkpoint, so plans stay flat and a lost executor recomputes at most one step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickflow.session import checkpoint_root
@@ -19,7 +21,8 @@ def course_rank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 300,
-    checkpoint_every: int = 10,
+    max_broadcast_nodes: int = 2_000_000,
+    edges_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """Rank of each course in the graph of transitions without self pairs.
 
@@ -30,10 +33,13 @@ def course_rank(
     checkpoint_root(spark)
     edges = transitions.where(F.col("from_course") != F.col("to_course")).select(
         F.col("from_course").alias("src"), F.col("to_course").alias("dst"), F.col("transitions").cast("double").alias("w")
-    )
+    ).checkpoint()
     nodes = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    probs = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    probs = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    # Partitioned by target once, so summing contributions per target needs no shuffle in any step.
+    n_edges = edges.count()
+    probs = probs.repartition(max(1, math.ceil(n_edges / edges_per_partition)), "dst").checkpoint()
     nodes = (
         nodes.join(out_weight.select(F.col("src").alias("v"), F.lit(False).alias("dangling")), "v", "left")
         .select("v", F.coalesce("dangling", F.lit(True)).alias("dangling"))
@@ -42,31 +48,38 @@ def course_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "course_id int, rank double")
+    # The rank vector has one row per node; it is broadcast only when that count is within bounds.
+    small = n <= max_broadcast_nodes
+
+    def bc(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
-    rank = nodes.select("v", "dangling", F.lit(1.0 / n).alias("r"))
+    rank = nodes.select("v", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling_mass = float(rank.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0])
     base = (1.0 - damping) / n
     for i in range(max_iter):
-        contrib = rank.join(probs, rank["v"] == probs["src"]).groupBy("dst").agg(
+        contrib = probs.join(bc(rank), rank["v"] == probs["src"]).groupBy("dst").agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
-        new = nodes.join(contrib, nodes["v"] == contrib["dst"], "left").select(
+        step = rank.join(bc(contrib), rank["v"] == contrib["dst"], "left").select(
             "v",
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r"),
+            F.col("r").alias("prev"),
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = (
-            new.alias("a")
-            .join(rank.alias("b"), "v")
-            .agg(
-                F.sum(F.abs(F.col("a.r") - F.col("b.r"))).alias("delta"),
-                F.coalesce(F.sum(F.when(F.col("a.dangling"), F.col("a.r"))), F.lit(0.0)).alias("dm"),
+        # One job per step: write the new vector (cutting the lineage) and observe its
+        # change and the mass on dangling nodes on the way.
+        observation = Observation(f"rank_step_{i}")
+        rank = (
+            step.observe(
+                observation,
+                F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dm"),
             )
-            .first()
+            .select("v", "dangling", "r")
+            .checkpoint()
         )
-        rank.unpersist()
-        rank = new
+        stats = observation.get
         dangling_mass = float(stats["dm"])
         if stats["delta"] < tol:
             break
