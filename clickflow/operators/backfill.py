@@ -10,17 +10,15 @@ from clickflow.operators import access_log as al
 from clickflow.operators import clicks
 
 
-def daily_counters(course_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both counters from one aggregation.
+def clicks_per_host(course_rows: DataFrame) -> DataFrame:
+    """Clicks per (day, host or NULL, course_id): far smaller than the log, and enough for both counters."""
+    return course_rows.groupBy(
+        day_key(F.col("ts")).alias("day"), referrer_host(F.col("referer")).alias("host"), "course_id"
+    ).agg(F.count(F.lit(1)).alias("click_count"))
 
-    Clicks are counted once per (day, host, course_id) - a table far smaller
-    than the log - and both counters are read off that: referrer totals are its
-    rows with a host, course totals its sums over hosts.
-    """
-    per_host = (
-        course_rows.groupBy(day_key(F.col("ts")).alias("day"), referrer_host(F.col("referer")).alias("host"), "course_id")
-        .agg(F.count(F.lit(1)).alias("click_count"))
-    )
+
+def daily_counters(per_host: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Course totals (sums over hosts) and referrer totals (rows with a host) from ``clicks_per_host``."""
     course = per_host.groupBy("day", "course_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
     referrer = per_host.where(F.col("host").isNotNull())
     return course, referrer
@@ -33,11 +31,14 @@ def click_backfill(messages: DataFrame, out: str) -> None:
     with their reason. Each output folder is replaced as a whole, so a rerun
     overwrites instead of adding.
     """
-    course_rows = al.course_clicks(al.parse_access_log(messages))
-    course, referrer = daily_counters(course_rows)
+    # Both counters come from one small per-(day, host, course) table, computed once.
+    per_host = clicks_per_host(al.course_clicks(al.parse_access_log(messages))).persist()
+    course, referrer = daily_counters(per_host)
     static = {"partitionOverwriteMode": "static"}
-    course.write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
-    referrer.write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
+    # Daily counters are small (days x hosts x courses): one file per day.
+    course.repartition("day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
+    referrer.repartition("day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
+    per_host.unpersist()
     al.access_log_rejects(messages).write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
 
 

@@ -12,10 +12,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table as a batch DataFrame (vectorized Parquet scan, pushdown on)."""
+# Below this much compressed input per task, spreading a scan over more tasks does not pay off.
+MIN_BYTES_PER_TASK = 1 << 20
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table as a batch DataFrame (vectorized Parquet scan, pushdown on).
+
+    A table stored in few large files (or one row group) scans in few tasks,
+    which would leave the CPU-heavy parsing downstream on a handful of cores.
+    With ``spread``, such a scan is redistributed round-robin to the cluster's
+    parallelism, capped so every task gets at least ``MIN_BYTES_PER_TASK``. A
+    table already split into enough files is left as it is.
+    """
     configure(spark)
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    if not spread:
+        return df
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+    target = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    if target > df.rdd.getNumPartitions():
+        df = df.repartition(int(target))
+    return df
 
 
 def stream_table(

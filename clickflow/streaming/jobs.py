@@ -22,7 +22,7 @@ from clickflow.operators import blocklist, clicks, words
 from clickflow.session import builder, shared_root
 from clickflow.sinks import append_jdbc, preview
 from clickflow.sources.streams import read_kafka
-from clickflow.streaming.batches import fan_out, query_id, run_per_batch
+from clickflow.streaming.batches import fan_out, query_id, run_per_batch, spread
 from clickflow.streaming.counter_store import CounterStore
 
 MAIN_INTERVAL = "60 seconds"
@@ -60,7 +60,7 @@ def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = run_id()
-        classified = al.classify_messages(batch)
+        classified = al.classify_messages(spread(batch))
 
         def rejects(c: DataFrame) -> None:
             _write_batch_dir(al.rejected_rows(c), f"{rejects_root}/run_id={run}", batch_id)
@@ -162,7 +162,7 @@ def start_running_daily_clicks(
         messages = messages.dropDuplicates(al.COORDS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = al.course_clicks(al.parse_access_log(batch))
+        rows = al.course_clicks(al.parse_access_log(spread(batch)))
         if counter == "course":
             daily = clicks.daily_course_clicks(rows).withColumn("host", F.lit(None).cast("string"))
         else:
