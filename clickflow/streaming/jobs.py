@@ -413,3 +413,7 @@ def start_blocklist_filter(
 
 def blocklist_kept(spark: SparkSession, root: str, schema: str = "line_id BIGINT, line STRING") -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/kept").select(*[c.split()[0] for c in schema.split(", ")])
+
+
+if __name__ == "__main__":
+    main()
