@@ -26,19 +26,35 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
 
     Output: ip, session_start, session_end, events (rows, repeats included),
     courses (distinct non-zero course ids). Sessions may cross midnight.
+
+    Rows are ordered only within (client, hour bucket). Each bucket is reduced
+    to local sessions per course; a small per-bucket summary, ordered per
+    client, tells which session is still open when a bucket begins. Both
+    branches read the same shuffled rows, so the log is parsed and shuffled
+    once.
     """
     gap_us = F.lit(gap_seconds * 1_000_000)
     us = F.unix_micros
-    rows = clicks.select("ip", "ts", "course_id", _bucket(F.col("ts"), bucket_seconds).alias("bucket"))
+    # Stating the join keys' non-null filter here keeps both branches' shuffles identical, so Spark reuses one.
+    rows = clicks.select(
+        "ip",
+        "ts",
+        F.when(F.col("course_id") != 0, F.col("course_id")).alias("course"),
+        _bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+    ).where(F.col("ip").isNotNull() & F.col("bucket").isNotNull())
     w = Window.partitionBy("ip", "bucket").orderBy("ts")
     prev = F.lag("ts").over(w)
-    # A row that opens a session inside its bucket, judged from the previous row of the bucket.
+    # A row that opens a session inside its bucket, judged from the previous row of the bucket;
+    # ``_open`` is the start of the latest such session at or before the row (NULL: opened earlier).
     marked = rows.withColumn(
         "_inner", F.when(prev.isNotNull() & (us(F.col("ts")) - us(prev) > gap_us), F.col("ts"))
     ).withColumn("_open", F.max("_inner").over(w))
+    local = marked.groupBy("ip", "bucket", "_open", "course").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events")
+    )
 
-    per_bucket = marked.groupBy("ip", "bucket").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("_inner").alias("last_inner")
+    per_bucket = local.groupBy("ip", "bucket").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("_open").alias("last_inner")
     )
     wb = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last_ts").over(wb)
@@ -51,33 +67,42 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         "ip", "bucket", F.when(F.col("_first_opens"), F.col("first_ts")).otherwise(carried).alias("_entering")
     )
 
-    sessions = marked.join(entering, ["ip", "bucket"]).withColumn(
+    sessions = local.join(entering, ["ip", "bucket"]).withColumn(
         "session_start", F.coalesce(F.col("_open"), F.col("_entering"))
     )
     return sessions.groupBy("ip", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.when(F.col("course_id") != 0, F.col("course_id"))).alias("courses"),
+        F.max("last_ts").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.count_distinct("course").alias("courses"),
     )
 
 
 def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Counts of consecutive (from_course, to_course) pairs per client and day.
 
-    Rows are ordered by ts, topic, partition, offset; repeated identical rows
-    sit next to each other and give self pairs.
+    Rows are ordered by ts, topic, partition, offset within (client, day, hour
+    bucket); repeated identical rows sit next to each other and give self
+    pairs. The first and last course of each bucket, ordered per (client, day),
+    give the pairs that cross bucket edges. Both come from the same windowed
+    rows, so the log is shuffled once.
     """
     order = ["ts", "topic", "partition", "offset"]
     rows = course_rows.select(
         "ip", day_key(F.col("ts")).alias("day"), _bucket(F.col("ts"), bucket_seconds).alias("bucket"), *order, "course_id"
     )
     w = Window.partitionBy("ip", "day", "bucket").orderBy(*order)
-    inner = rows.select(F.lag("course_id").over(w).alias("from_course"), F.col("course_id").alias("to_course")).where(
-        F.col("from_course").isNotNull()
+    windowed = rows.select(
+        "ip",
+        "day",
+        "bucket",
+        "course_id",
+        F.lag("course_id").over(w).alias("from_course"),
+        F.lead("course_id").over(w).alias("_next"),
     )
-    key = F.struct(*order)
-    ends = rows.groupBy("ip", "day", "bucket").agg(
-        F.min_by("course_id", key).alias("first_course"), F.max_by("course_id", key).alias("last_course")
+    inner = windowed.where(F.col("from_course").isNotNull()).select("from_course", F.col("course_id").alias("to_course"))
+    ends = windowed.where(F.col("from_course").isNull() | F.col("_next").isNull()).groupBy("ip", "day", "bucket").agg(
+        F.max(F.when(F.col("from_course").isNull(), F.col("course_id"))).alias("first_course"),
+        F.max(F.when(F.col("_next").isNull(), F.col("course_id"))).alias("last_course"),
     )
     wb = Window.partitionBy("ip", "day").orderBy("bucket")
     across = ends.select(F.lag("last_course").over(wb).alias("from_course"), F.col("first_course").alias("to_course")).where(
