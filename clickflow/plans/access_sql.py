@@ -183,3 +183,23 @@ SELECT to_timestamp(floor(epoch(timezone('UTC', "timestamp")) / 60) * 60)::TIMES
 FROM c WHERE reason IS NULL AND course_id <> 0
 GROUP BY 1, 2, 3
 """
+
+BLOCKED_IP_COURSE_CLICKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT strftime(ts, '%Y%m%d') AS day, course_id, CAST(count(*) AS BIGINT) AS click_count
+FROM c WHERE reason IS NULL AND course_id <> 0
+  AND ip NOT IN (SELECT key FROM blocked_keys WHERE key IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+DEDUP_ACCESS_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp", timestampType FROM access_messages
+"""
+
+TOP_REFERRER_HOSTS_PER_DAY_SQL = f"""
+WITH d AS ({DAILY_REFERRER_CLICKS_SQL}),
+h AS (SELECT day, host, CAST(sum(click_count) AS BIGINT) AS click_count FROM d GROUP BY 1, 2),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, host) AS INTEGER) AS rank,
+             host, click_count FROM h)
+SELECT * FROM r WHERE rank <= 5
+"""

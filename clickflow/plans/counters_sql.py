@@ -1,5 +1,7 @@
 """DuckDB statements that state what the counter and cell queries return."""
 
+from clickflow.plans.access_sql import DAILY_COURSE_CLICKS_SQL
+
 # Totals of the live deltas: only the highest attempt of each (run, batch, counter) counts.
 INCREMENT_COUNTERS_SQL = """
 WITH top AS (SELECT run_id, batch_id, counter, max(attempt) AS attempt FROM counter_deltas GROUP BY 1, 2, 3)
@@ -48,3 +50,15 @@ SELECT p.row_key, p.family, p.qualifier, p.version, list_sort(list(DISTINCT p.va
 FROM cell_puts p JOIN top t USING (row_key, family, qualifier, version)
 GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT p.value) >= 2
 """
+
+# Needs the statement for daily course clicks from the access log as ``recount``.
+COUNTER_RECONCILE_TEMPLATE = """
+WITH stored AS (SELECT day, course_id, click_count FROM ({totals}) WHERE counter = 'course'),
+recount AS ({recount})
+SELECT coalesce(s.day, r.day) AS day, coalesce(s.course_id, r.course_id) AS course_id,
+       coalesce(s.click_count, 0) AS stored_count, coalesce(r.click_count, 0) AS recounted_count,
+       coalesce(s.click_count, 0) - coalesce(r.click_count, 0) AS diff
+FROM stored s FULL OUTER JOIN recount r ON s.day = r.day AND s.course_id = r.course_id
+"""
+
+COUNTER_RECONCILE_SQL = COUNTER_RECONCILE_TEMPLATE.format(totals=INCREMENT_COUNTERS_SQL, recount=DAILY_COURSE_CLICKS_SQL)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickflow.plans import access, access_sql, jobs
+from clickflow.plans import access, access_sql, counters, counters_sql, jobs
 from oracle import assert_same, duck
 
 CASES = [
@@ -24,6 +24,11 @@ CASES = [
     (access.rejects_by_reason_day, access_sql.REJECTS_BY_REASON_DAY_SQL),
     (access.click_count_batches, access_sql.CLICK_COUNT_BATCHES_SQL),
     (jobs.deduplicated_daily_course_clicks, access_sql.DEDUPLICATED_DAILY_COURSE_CLICKS_SQL),
+    (access.blocked_ip_course_clicks, access_sql.BLOCKED_IP_COURSE_CLICKS_SQL),
+    (access.dedup_access_messages, access_sql.DEDUP_ACCESS_MESSAGES_SQL),
+    (access.top_referrer_hosts_per_day, access_sql.TOP_REFERRER_HOSTS_PER_DAY_SQL),
+    (counters.counter_reconcile, counters_sql.COUNTER_RECONCILE_SQL),
+    (jobs.click_backfill, None),
 ]
 
 
@@ -32,6 +37,15 @@ def con(sf):
     return duck(sf)
 
 
+CLICK_COUNTERS_SQL = f"""
+SELECT 'course' AS counter, day, NULL AS host, course_id, click_count FROM ({access_sql.DAILY_COURSE_CLICKS_SQL})
+UNION ALL
+SELECT 'referrer', day, host, course_id, click_count FROM ({access_sql.DAILY_REFERRER_CLICKS_SQL})
+"""
+CASES.append((jobs.click_stats_job, CLICK_COUNTERS_SQL))
+CASES.append((jobs.running_daily_course_clicks, access_sql.DAILY_COURSE_CLICKS_SQL))
+CASES.append((jobs.running_daily_referrer_clicks, access_sql.DAILY_REFERRER_CLICKS_SQL))
+
 # DuckDB cannot repair invalid UTF-8, so text columns that carry such bytes are
 # compared everywhere else (the repair itself is covered in test_functions).
 CASES = [c if len(c) == 3 else (*c, None) for c in CASES]
@@ -39,6 +53,8 @@ CASES = [c if len(c) == 3 else (*c, None) for c in CASES]
 
 @pytest.mark.parametrize("query,sql,text_col", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf, con, query, sql, text_col):
+    if sql is None:
+        sql = CLICK_COUNTERS_SQL
     df = query(spark, sf)
     assert_same(df.drop(text_col) if text_col else df, con, sql)
 
