@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -204,3 +205,32 @@ def test_hourly_stream_equals_batch(spark, sf, landed, tmp_dir):
     got = _totals(spark.read.parquet(f"{root}/result"), ["window_start", "course_id"])
     exp = _totals(clicks.hourly_course_clicks(al.course_clicks(al.parse_access_log(_messages(spark, sf)))), ["window_start", "course_id"])
     assert got == exp
+
+
+def test_read_lines_from_landed_text_files(spark, tmp_dir):
+    from clickflow.sources.streams import read_agent_events, read_lines
+
+    # Made-up text files; the first one is present before the stream starts.
+    folder = os.path.join(tmp_dir, "txt")
+    os.makedirs(folder)
+    for name, body, age in (("a.txt", "a b a\n", 100), ("b.txt", "b\nit's\n", 50)):
+        path = os.path.join(folder, name)
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (time.time() - age, time.time() - age))
+    root = os.path.join(tmp_dir, "txtout")
+    run_to_end(jobs.start_word_count(read_lines(spark, folder, max_files_per_trigger=1), root, "landed_at", trigger=ONCE))
+    got = Counter()
+    for r in jobs.word_counts_by_batch(spark, root).collect():
+        got[r.word] += r["count"]
+    assert got == {"a": 2, "b": 2, "it's": 1}
+
+    events = os.path.join(tmp_dir, "agent")
+    os.makedirs(events)
+    rows = [(1, "ag", datetime(2026, 3, 2, 10), bytearray(b"  value: 1 \r\n")), (2, "ag", datetime(2026, 3, 2, 10), bytearray(b"value: 2"))]
+    _land(spark, spark.createDataFrame(rows, "event_id bigint, agent string, landed_at timestamp, body binary"), events, "e", time.time())
+    root = os.path.join(tmp_dir, "agentout")
+    bodies = words.decode_agent_bodies(read_agent_events(spark, events))
+    run_to_end(jobs.start_word_count(bodies, root, "landed_at", line_col="text", trigger=ONCE))
+    got = {r.word: r["count"] for r in jobs.word_counts_by_batch(spark, root).collect()}
+    assert got == {"value:": 2, "1": 1, "2": 1}
