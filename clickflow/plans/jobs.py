@@ -20,43 +20,49 @@ from clickflow.streaming.batches import run_to_end
 from clickflow.streaming.counter_store import read_snapshot, totals_with_snapshot, write_snapshot
 
 ONCE = {"availableNow": True}
+# Upper bound on files per micro-batch when a large table is replayed as a stream.
+FILES_PER_BATCH = 1000
+
+
+def _stream(spark: SparkSession, folder: str, name: str):
+    return stream_table(spark, folder, name, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "click_stats_job")
-    run_to_end(jobs.start_click_stats(stream_table(spark, folder, "access_messages"), root, trigger=ONCE))
+    run_to_end(jobs.start_click_stats(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
     return jobs.click_stats_totals(spark, root)
 
 
 def running_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "running_daily_course_clicks")
-    run_to_end(jobs.start_running_daily_clicks(stream_table(spark, folder, "access_messages"), root, "course", trigger=ONCE))
+    run_to_end(jobs.start_running_daily_clicks(_stream(spark, folder, "access_messages"), root, "course", trigger=ONCE))
     return jobs.running_daily_totals(spark, root, "course")
 
 
 def running_daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "running_daily_referrer_clicks")
-    messages = stream_table(spark, folder, "access_messages")
+    messages = _stream(spark, folder, "access_messages")
     run_to_end(jobs.start_running_daily_clicks(messages, root, "referrer", trigger=ONCE))
     return jobs.running_daily_totals(spark, root, "referrer")
 
 
 def deduplicated_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "deduplicated_daily_course_clicks")
-    messages = stream_table(spark, folder, "access_messages")
+    messages = _stream(spark, folder, "access_messages")
     run_to_end(jobs.start_running_daily_clicks(messages, root, "course", trigger=ONCE, deduplicate=True))
     return jobs.running_daily_totals(spark, root, "course")
 
 
 def file_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "file_word_count_job")
-    run_to_end(jobs.start_word_count(stream_table(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
+    run_to_end(jobs.start_word_count(_stream(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root)
 
 
 def kafka_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "kafka_word_count_job")
-    lines = al.message_values(stream_table(spark, folder, "access_messages"), keep=["timestamp"]).where(
+    lines = al.message_values(_stream(spark, folder, "access_messages"), keep=["timestamp"]).where(
         F.col("line").isNotNull()
     )
     run_to_end(jobs.start_word_count(lines, root, "timestamp", trigger=ONCE))
@@ -65,13 +71,13 @@ def kafka_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_record_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "kafka_record_count_job")
-    run_to_end(jobs.start_record_count(stream_table(spark, folder, "access_messages"), root, "timestamp", trigger=ONCE))
+    run_to_end(jobs.start_record_count(_stream(spark, folder, "access_messages"), root, "timestamp", trigger=ONCE))
     return jobs.record_counts_by_batch(spark, root)
 
 
 def agent_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "agent_word_count_job")
-    bodies = words.decode_agent_bodies(stream_table(spark, folder, "agent_events"))
+    bodies = words.decode_agent_bodies(_stream(spark, folder, "agent_events"))
     run_to_end(jobs.start_word_count(bodies, root, "landed_at", line_col="text", trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root)
 
@@ -82,7 +88,7 @@ def jdbc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     local = root[len("file:") :] if root.startswith("file:") else root
     url = f"jdbc:derby:{local}/wordcount_db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "createTableColumnTypes": "word VARCHAR(4000)"}
-    lines = stream_table(spark, folder, "text_lines")
+    lines = _stream(spark, folder, "text_lines")
     run_to_end(jobs.start_jdbc_word_count(lines, f"{root}/checkpoint", url, "wordcount", props, trigger=ONCE))
     stored = spark.read.jdbc(url, "wordcount", properties={"driver": props["driver"]})
     return stored.select("batch_start", "word", "wordcount")
@@ -90,13 +96,13 @@ def jdbc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "running_word_count_job")
-    run_to_end(jobs.start_running_word_count(stream_table(spark, folder, "text_lines"), root, trigger=ONCE))
+    run_to_end(jobs.start_running_word_count(_stream(spark, folder, "text_lines"), root, trigger=ONCE))
     return jobs.running_word_totals(spark, root)
 
 
 def sql_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "sql_word_count_job")
-    run_to_end(jobs.start_sql_word_count(stream_table(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
+    run_to_end(jobs.start_sql_word_count(_stream(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root, count_col="total")
 
 
@@ -107,7 +113,7 @@ def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocklist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "blocklist_filter_job")
-    lines = stream_table(spark, folder, "keyed_lines")
+    lines = _stream(spark, folder, "keyed_lines")
     blocked = read_table(spark, folder, "blocked_keys")
     run_to_end(jobs.start_blocklist_filter(lines, blocked, root, trigger=ONCE))
     return jobs.blocklist_kept(spark, root)

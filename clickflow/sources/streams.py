@@ -31,18 +31,21 @@ def kafka_options(
     group_id: str | None = None,
     min_partitions: int | None = None,
     starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for comma-separated ``topics``.
 
     Offsets are tracked in the query checkpoint; ``group_id`` only names the
     consumer group the brokers see, and ``min_partitions`` splits large topic
-    partitions across more tasks.
+    partitions across more tasks. Offsets that vanished before they were read
+    (retention) fail the query by default, since counters must not silently
+    lose clicks.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(t.strip() for t in topics.split(",") if t.strip()),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         opts["kafka.group.id"] = group_id
