@@ -27,12 +27,18 @@ def upsert_cells(puts: DataFrame, existing: DataFrame | None = None) -> DataFram
 
 
 def cell_version_conflicts(puts: DataFrame) -> DataFrame:
-    """Cells whose newest version was written with two or more different values."""
-    newest = puts.groupBy(*CELL).agg(F.max("version").alias("version"))
-    at_newest = puts.join(newest, [*CELL, "version"], "left_semi")
+    """Cells whose newest version was written with two or more different values.
+
+    Identical writes are first collapsed to (cell, version, value, writes) with
+    a map-side partial count, so even a cell rewritten millions of times moves
+    only one row per distinct value through the shuffles that follow.
+    """
+    per_value = puts.groupBy(*CELL, "version", "value").agg(F.count(F.lit(1)).alias("n"))
+    newest = per_value.groupBy(*CELL).agg(F.max("version").alias("version"))
+    at_newest = per_value.join(newest, [*CELL, "version"], "left_semi")
     return (
         at_newest.groupBy(*CELL, "version")
-        .agg(F.sort_array(F.collect_set("value")).alias("values"), F.count(F.lit(1)).alias("writes"))
+        .agg(F.sort_array(F.collect_list("value")).alias("values"), F.sum("n").alias("writes"))
         .where(F.size("values") >= 2)
         .select(*CELL, "version", "values", "writes")
     )
