@@ -31,86 +31,107 @@ def _course_rows(spark: SparkSession, folder: str, keep: list[str] | None = None
 
 
 def kafka_message_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's payload as a text line with its coordinates; the key is dropped."""
     return al.message_values(_messages(spark, folder))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows (ip, ts, course_id, status_code, referer), one per well-formed line, course pages or not."""
     return _parsed(spark, folder)
 
 
 def access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that gives no parsed row, with its line and the first rule it breaks."""
     return al.access_log_rejects(_messages(spark, folder))
 
 
 def course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed rows that name a course (course_id != 0), whatever their status."""
     return _course_rows(spark, folder)
 
 
 def referred_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Course clicks projected to (host, course, time), kept when the referrer yields a host."""
     return al.referred_clicks(_course_rows(spark, folder))
 
 
 def daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Course clicks per event day and course over the whole log, late and repeated rows included."""
     return clicks.daily_course_clicks(_course_rows(spark, folder))
 
 
 def daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Referred course clicks per event day, exact referrer host and course."""
     return clicks.daily_referrer_clicks(al.referred_clicks(_course_rows(spark, folder)))
 
 
 def click_time_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Epoch milliseconds, 14-digit compact time and day key of every parsed line."""
     return al.click_time_keys(_parsed(spark, folder))
 
 
 def referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct referrer string with the host the counters would use and its line count."""
     return al.referrer_hosts(_parsed(spark, folder))
 
 
 def request_course_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request field with its path and course id, exposing malformed course paths."""
     return al.request_course_ids(_messages(spark, folder))
 
 
 def top_courses_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most clicked courses of each day."""
     return clicks.top_courses_per_day(daily_course_clicks(spark, folder))
 
 
 def top_referrer_hosts_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five referrer hosts that sent the most course clicks each day."""
     return clicks.top_referrer_hosts_per_day(daily_referrer_clicks(spark, folder))
 
 
 def course_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's course clicks broken down by response status class."""
     return clicks.course_status_mix(_course_rows(spark, folder))
 
 
 def referred_share_per_course(spark: SparkSession, folder: str) -> DataFrame:
+    """Each course's daily share of clicks that came with a referrer host."""
     return clicks.referred_share_per_course(_course_rows(spark, folder))
 
 
 def day_over_day_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each course's daily clicks next to its clicks on the previous calendar day."""
     return clicks.day_over_day(daily_course_clicks(spark, folder))
 
 
 def distinct_visitors_per_course_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct client addresses per course and day."""
     return clicks.distinct_visitors(_course_rows(spark, folder))
 
 
 def approx_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based estimate of distinct client addresses per course and day."""
     return clicks.approx_distinct_visitors(_course_rows(spark, folder))
 
 
 def approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile arrival lateness per event day."""
     return clicks.approx_lateness_quantiles(_parsed(spark, folder, _WITH_ARRIVAL))
 
 
 def top_client_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty client addresses with the most access lines each day."""
     return clicks.top_client_addresses(_parsed(spark, folder))
 
 
 def late_click_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines per event day and arrival-lateness band."""
     return clicks.late_click_report(_parsed(spark, folder, _WITH_ARRIVAL))
 
 
 def rejects_by_reason_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per arrival day and reason."""
     classified = al.classify_messages(_messages(spark, folder), _WITH_ARRIVAL)
     return (
         classified.where(F.col("reason").isNotNull())
@@ -120,33 +141,40 @@ def rejects_by_reason_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Course clicks per one-hour tumbling event-time window."""
     return clicks.hourly_course_clicks(_course_rows(spark, folder))
 
 
 def sliding_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Course clicks per one-hour event-time window sliding every ten minutes."""
     return clicks.sliding_course_clicks(_course_rows(spark, folder))
 
 
 def blocked_ip_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily course clicks after removing clicks from blocklisted client addresses."""
     kept = clicks.without_blocked_ips(_course_rows(spark, folder), read_table(spark, folder, "blocked_keys"))
     return clicks.daily_course_clicks(kept)
 
 
 def click_count_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-batch course click deltas a 60-second streaming job writes."""
     return clicks.click_count_batches(_course_rows(spark, folder, _WITH_ARRIVAL))
 
 
 def dedup_access_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of each message, identified by topic, partition and offset."""
     return messages.dedup_messages(_messages(spark, folder)).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType"
     )
 
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated deliveries and offset gaps per topic partition."""
     return messages.redelivery_report(_messages(spark, folder))
 
 
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose payload is not well-formed UTF-8, with the repaired text."""
     return messages.undecodable_messages(_messages(spark, folder))
 
 
@@ -159,20 +187,25 @@ def click_backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's lines grouped into sessions split by more than 30 minutes of inactivity."""
     return sessionize(_parsed(spark, folder)).select("ip", "session_start", "session_end", "events", "courses")
 
 
 def course_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a client moves from one course page to the next on the same day."""
     return course_transitions(_course_rows(spark, folder))
 
 
 def course_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Stationary importance (PageRank) of courses in the course-to-course transition graph."""
     return rank_courses(course_transitions(_course_rows(spark, folder)))
 
 
 def course_click_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear-trend click forecast per course for the seven days after the data."""
     return forecast_clicks(daily_course_clicks(spark, folder))
 
 
 def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Client addresses clustered by traffic profile, with crawler-like clients flagged."""
     return cluster_clients(_parsed(spark, folder))

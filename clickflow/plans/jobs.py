@@ -29,18 +29,21 @@ def _stream(spark: SparkSession, folder: str, name: str):
 
 
 def click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The click statistics job run over the message table; returns both counters."""
     root = scratch_path(spark, "click_stats_job")
     run_to_end(jobs.start_click_stats(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
     return jobs.click_stats_totals(spark, root)
 
 
 def running_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily course counter accumulated across streaming batches, late rows included."""
     root = scratch_path(spark, "running_daily_course_clicks")
     run_to_end(jobs.start_running_daily_clicks(_stream(spark, folder, "access_messages"), root, "course", trigger=ONCE))
     return jobs.running_daily_totals(spark, root, "course")
 
 
 def running_daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily referrer counter accumulated across streaming batches."""
     root = scratch_path(spark, "running_daily_referrer_clicks")
     messages = _stream(spark, folder, "access_messages")
     run_to_end(jobs.start_running_daily_clicks(messages, root, "referrer", trigger=ONCE))
@@ -48,6 +51,7 @@ def running_daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame
 
 
 def deduplicated_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily course counter from a stream that drops redelivered copies of a message."""
     root = scratch_path(spark, "deduplicated_daily_course_clicks")
     messages = _stream(spark, folder, "access_messages")
     run_to_end(jobs.start_running_daily_clicks(messages, root, "course", trigger=ONCE, deduplicate=True))
@@ -55,12 +59,14 @@ def deduplicated_daily_course_clicks(spark: SparkSession, folder: str) -> DataFr
 
 
 def file_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch word counts of landed text lines."""
     root = scratch_path(spark, "file_word_count_job")
     run_to_end(jobs.start_word_count(_stream(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root)
 
 
 def kafka_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch word counts of message payloads."""
     root = scratch_path(spark, "kafka_word_count_job")
     lines = al.message_values(_stream(spark, folder, "access_messages"), keep=["timestamp"]).where(
         F.col("line").isNotNull()
@@ -70,12 +76,14 @@ def kafka_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_record_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per streaming batch."""
     root = scratch_path(spark, "kafka_record_count_job")
     run_to_end(jobs.start_record_count(_stream(spark, folder, "access_messages"), root, "timestamp", trigger=ONCE))
     return jobs.record_counts_by_batch(spark, root)
 
 
 def agent_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch word counts of landed agent event bodies."""
     root = scratch_path(spark, "agent_word_count_job")
     bodies = words.decode_agent_bodies(_stream(spark, folder, "agent_events"))
     run_to_end(jobs.start_word_count(bodies, root, "landed_at", line_col="text", trigger=ONCE))
@@ -95,23 +103,27 @@ def jdbc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count per word since the stream started."""
     root = scratch_path(spark, "running_word_count_job")
     run_to_end(jobs.start_running_word_count(_stream(spark, folder, "text_lines"), root, trigger=ONCE))
     return jobs.running_word_totals(spark, root)
 
 
 def sql_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch word counts computed by SQL over a view of each batch."""
     root = scratch_path(spark, "sql_word_count_job")
     run_to_end(jobs.start_sql_word_count(_stream(spark, folder, "text_lines"), root, "landed_at", trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root, count_col="total")
 
 
 def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The (at most ten) rows shown for each batch of per-batch word counts."""
     counts = words.word_count_per_batch(read_table(spark, folder, "text_lines"), "landed_at")
     return words.sample_per_batch(counts, 10)
 
 
 def blocklist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed keyed lines that survive the blocklist, unchanged."""
     root = scratch_path(spark, "blocklist_filter_job")
     lines = _stream(spark, folder, "keyed_lines")
     blocked = read_table(spark, folder, "blocked_keys")
@@ -126,6 +138,7 @@ def publish_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Both daily counters recomputed from the archive and written by day; returns what was written."""
     out = scratch_path(spark, "click_backfill")
     backfill.click_backfill(read_table(spark, folder, "access_messages"), out)
     return backfill.read_backfill(spark, out)
