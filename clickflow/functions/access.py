@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickflow.functions.text import regex_escape as _regex_escape
+
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _INT_SHAPE = r"^[+-]?[0-9]+\z"
@@ -85,10 +87,6 @@ def referrer_host(referer: Column) -> Column:
     return F.nullif(F.regexp_extract(F.replace(referer, F.lit("//"), F.lit("/")), _HOST, 1), F.lit(""))
 
 
-def _regex_escape(s: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in s)
-
-
 def row_key(*parts: Column) -> Column:
     """Join key parts with '_', skipping NULL parts (day[_host]_course)."""
     return F.concat_ws("_", *[p.cast("string") for p in parts])

@@ -44,10 +44,11 @@ def second_field(line: Column, sep: str = ",") -> Column:
     untrimmed, case kept, possibly empty.
     """
     stripped = F.regexp_replace(line, "[" + _regex_class_escape(sep) + r"]+\z", "")
-    return F.get(F.split(stripped, _regex_escape(sep)), 1)
+    return F.get(F.split(stripped, regex_escape(sep)), 1)
 
 
-def _regex_escape(s: str) -> str:
+def regex_escape(s: str) -> str:
+    """``s`` as a literal inside a Java regular expression."""
     return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in s)
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -119,4 +118,15 @@ CELL_PUT = StructType(
     ]
 )
 
-FLAG = BooleanType()
+
+# Declared schemas of the landed tables, used when they are read as streams.
+TABLE_SCHEMAS = {
+    "access_messages": MESSAGE,
+    "text_lines": TEXT_LINE,
+    "agent_events": AGENT_EVENT,
+    "keyed_lines": KEYED_LINE,
+    "blocked_keys": BLOCKED_KEY,
+    "counter_deltas": COUNTER_DELTA,
+    "lookup_keys": LOOKUP_KEY,
+    "cell_puts": CELL_PUT,
+}

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
+from clickflow.schemas import AGENT_EVENT
 from clickflow.session import configure
 
 
@@ -60,8 +63,7 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, **kwarg
     return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, **kwargs)).load()
 
 
-def read_agent_events(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_agent_events(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Events a log agent landed in ``folder`` as Parquet; only ``body`` carries data."""
     configure(spark)
-    schema = schema or "event_id BIGINT, agent STRING, landed_at TIMESTAMP, body BINARY"
-    return spark.readStream.schema(schema).parquet(folder)
+    return spark.readStream.schema(schema or AGENT_EVENT).parquet(folder)

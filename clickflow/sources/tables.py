@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickflow.schemas import TABLE_SCHEMAS
 from clickflow.session import configure
 
 
@@ -47,13 +48,14 @@ def stream_table(
 ) -> DataFrame:
     """Read one table as a stream: every file of it, present now or landing later.
 
+    The schema is the table's declared one (``clickflow.schemas``) unless given.
     A table may be a single Parquet file or a folder of them; a file source
     needs a folder or glob, so a single file is addressed by a one-file glob.
     Files present before the start are read too.
     """
     configure(spark)
     if schema is None:
-        schema = spark.read.parquet(table_path(folder, name)).schema
+        schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(table_path(folder, name)).schema
     path = table_path(folder, name)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
