@@ -117,9 +117,11 @@ def sql_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The (at most ten) rows shown for each batch of per-batch word counts."""
-    counts = words.word_count_per_batch(read_table(spark, folder, "text_lines"), "landed_at")
-    return words.sample_per_batch(counts, 10)
+    """The (at most ten) rows the word-count job prints for each batch."""
+    root = scratch_path(spark, "preview_batches")
+    lines = _stream(spark, folder, "text_lines")
+    run_to_end(jobs.start_word_count(lines, root, "landed_at", trigger=ONCE, keep_preview=True))
+    return jobs.previewed_rows(spark, root)
 
 
 def blocklist_filter_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,24 +232,39 @@ def start_word_count(
     trigger: dict | None = None,
     preview_rows: int = 10,
     count_col: str = "count",
+    keep_preview: bool = False,
 ) -> StreamingQuery:
     """Per-batch word counts: counts restart every ``interval`` of landing time.
 
     Each micro-batch is labelled by the ``interval`` its rows landed in, which
-    is the batch a ``trigger`` of that interval gives them.
+    is the batch a ``trigger`` of that interval gives them. Up to
+    ``preview_rows`` rows of every batch are printed; with ``keep_preview``
+    the printed rows are also stored under ``preview/``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         counts = words.word_count_per_batch(batch, time_col, interval, line_col, count_col)
-        fan_out(
-            counts,
-            lambda c: preview(c, preview_rows, f"Batch: {batch_id}"),
-            lambda c: _write_batch_dir(c, f"{root}/counts", batch_id),
-        )
+
+        def show(c: DataFrame) -> None:
+            sample = words.sample_per_batch(c, preview_rows).persist()
+            # The console gets at most a hundred intervals' worth; the stored sample is complete.
+            preview(sample, preview_rows * 100, f"Batch: {batch_id}")
+            if keep_preview:
+                _write_batch_dir(sample, f"{root}/preview", batch_id)
+            sample.unpersist()
+
+        fan_out(counts, show, lambda c: _write_batch_dir(c, f"{root}/counts", batch_id))
 
     return run_per_batch(lines, process, f"{root}/checkpoint", trigger or {"processingTime": interval})
 
 
+def previewed_rows(spark: SparkSession, root: str, count_col: str = "count") -> DataFrame:
+    """The rows the word-count job printed, as stored with ``keep_preview``."""
+    return spark.read.schema(f"batch_start TIMESTAMP, word STRING, `{count_col}` BIGINT, batch_id BIGINT").parquet(
+        f"{root}/preview"
+    ).select("batch_start", "word", count_col)
+
+
 def word_counts_by_batch(spark: SparkSession, root: str, count_col: str = "count") -> DataFrame:
     out = spark.read.schema(f"batch_start TIMESTAMP, word STRING, `{count_col}` BIGINT, batch_id BIGINT").parquet(
         f"{root}/counts"
