@@ -35,6 +35,7 @@ def kafka_options(
     min_partitions: int | None = None,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = True,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for comma-separated ``topics``.
 
@@ -42,7 +43,8 @@ def kafka_options(
     consumer group the brokers see, and ``min_partitions`` splits large topic
     partitions across more tasks. Offsets that vanished before they were read
     (retention) fail the query by default, since counters must not silently
-    lose clicks.
+    lose clicks. ``max_offsets_per_trigger`` bounds a micro-batch, so a
+    backlog after downtime is worked off in several batches instead of one.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -54,6 +56,8 @@ def kafka_options(
         opts["kafka.group.id"] = group_id
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
 
 
