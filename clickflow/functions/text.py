@@ -41,8 +41,10 @@ def second_field(line: Column, sep: str = ",") -> Column:
     """The second ``sep``-separated field of a line after trailing separators are removed.
 
     NULL when the line has fewer than two fields. The field is returned as is:
-    untrimmed, case kept, possibly empty.
+    untrimmed, case kept, possibly empty. ``sep`` is a single character.
     """
+    if len(sep) != 1:
+        raise ValueError("sep must be a single character")
     stripped = F.regexp_replace(line, "[" + _regex_class_escape(sep) + r"]+\z", "")
     return F.get(F.split(stripped, regex_escape(sep)), 1)
 
