@@ -91,14 +91,18 @@ def agent_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Appends to an embedded Derby database inside the run folder (in-process, local mode only)."""
+    """Per-batch word counts appended (never merged) to a table, one row per word and batch.
+
+    The job is the one ``start_jdbc_word_count`` runs against a database; here
+    the append-only sink is a Parquet table in the run folder.
+    """
     root = scratch_path(spark, "jdbc_word_count_job")
-    local = root[len("file:") :] if root.startswith("file:") else root
-    url = f"jdbc:derby:{local}/wordcount_db;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "createTableColumnTypes": "word VARCHAR(4000)"}
     lines = _stream(spark, folder, "text_lines")
-    run_to_end(jobs.start_jdbc_word_count(lines, f"{root}/checkpoint", url, "wordcount", props, trigger=ONCE))
-    stored = spark.read.jdbc(url, "wordcount", properties={"driver": props["driver"]})
+    sink = jobs.append_parquet(f"{root}/wordcount")
+    run_to_end(jobs.start_append_word_count(lines, f"{root}/checkpoint", sink, trigger=ONCE))
+    stored = spark.read.schema("word STRING, wordcount BIGINT, batch_start TIMESTAMP, batch_id BIGINT").parquet(
+        f"{root}/wordcount"
+    )
     return stored.select("batch_start", "word", "wordcount")
 
 

@@ -293,20 +293,19 @@ def record_counts_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("batch_start").agg(F.sum("records").alias("records"))
 
 
-def start_jdbc_word_count(
+def start_append_word_count(
     lines: DataFrame,
     checkpoint: str,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
+    append: Callable[[DataFrame], None],
     time_col: str = "landed_at",
     interval: str = EXAMPLE_INTERVAL,
     trigger: dict | None = None,
     preview_rows: int = 10,
 ) -> StreamingQuery:
-    """Append each batch's (word, wordcount, batch label) rows to a JDBC table; never merges.
+    """Hand each batch's (word, wordcount, batch_start, batch_id) rows to an append-only sink.
 
-    Delivery is at least once: a batch replayed after a failure is appended
+    Rows are appended, never merged, so a word appears once per batch it occurs
+    in. Delivery is at least once: a batch replayed after a failure is appended
     again, and its ``batch_id`` column makes that visible.
     """
 
@@ -317,12 +316,34 @@ def start_jdbc_word_count(
         fan_out(
             counts.select("word", "wordcount", "batch_start", "batch_id"),
             lambda c: preview(c, preview_rows, f"Batch: {batch_id}"),
-            lambda c: append_jdbc(c, url, table, properties),
+            append,
         )
 
     return run_per_batch(lines, process, checkpoint, trigger or {"processingTime": interval})
 
 
+def start_jdbc_word_count(
+    lines: DataFrame,
+    checkpoint: str,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    **kwargs,
+) -> StreamingQuery:
+    """Append each batch's word counts to a relational table with Spark's JDBC writer.
+
+    Connection details (``url``, driver, user, ...) come from the caller; values
+    travel as bound parameters, so quotes and semicolons in words are stored
+    unchanged.
+    """
+    return start_append_word_count(lines, checkpoint, lambda c: append_jdbc(c, url, table, properties), **kwargs)
+
+
+def append_parquet(path: str) -> Callable[[DataFrame], None]:
+    """An append-only Parquet table as a per-batch sink."""
+    return lambda df: df.write.mode("append").parquet(path)
+
+
 def start_sql_word_count(
     lines: DataFrame,
     root: str,

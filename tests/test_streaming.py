@@ -146,7 +146,7 @@ def test_word_count_jobs_equal_batch(spark, sf, tmp_dir):
         assert {r.word: r["count"] for r in jobs.running_word_totals(spark, root, mode).collect()} == running
 
 
-def test_jdbc_job_appends_per_batch(spark, tmp_dir):
+def test_append_job_appends_per_batch(spark, tmp_dir):
     # Made-up lines with quotes and semicolons, landed in two batches 10 seconds apart.
     t0 = datetime(2026, 3, 2, 10, 0, 0)
     rows = [(1, "s", 1, t0, "it's a \"test\"; drop"), (2, "s", 2, t0, "a a"), (3, "r", 1, t0 + timedelta(seconds=10), "a")]
@@ -155,14 +155,33 @@ def test_jdbc_job_appends_per_batch(spark, tmp_dir):
     os.makedirs(folder)
     _land(spark, lines, folder, "a", time.time())
     stream = spark.readStream.schema(lines.schema).parquet(folder)
-    url = f"jdbc:derby:{tmp_dir}/db;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "createTableColumnTypes": "word VARCHAR(4000)"}
-    run_to_end(jobs.start_jdbc_word_count(stream, os.path.join(tmp_dir, "ck"), url, "wc", props, trigger=ONCE))
-    got = sorted((r.batch_start, r.word, r.wordcount) for r in spark.read.jdbc(url, "wc", properties={"driver": props["driver"]}).collect())
+    table = os.path.join(tmp_dir, "wc")
+    run_to_end(jobs.start_append_word_count(stream, os.path.join(tmp_dir, "ck"), jobs.append_parquet(table), trigger=ONCE))
+    got = sorted((r.batch_start, r.word, r.wordcount) for r in spark.read.parquet(table).collect())
     assert got == [(t0, "\"test\";", 1), (t0, "a", 3), (t0, "drop", 1), (t0, "it's", 1),
                    (t0 + timedelta(seconds=10), "a", 1)]
 
 
+def test_jdbc_sink_options(spark, monkeypatch):
+    from clickflow.sinks import outputs
+
+    seen = {}
+
+    class Writer:
+        def mode(self, m):
+            seen["mode"] = m
+            return self
+
+        def jdbc(self, url, table, properties):
+            seen.update(url=url, table=table, properties=properties)
+
+    df = spark.createDataFrame([("a", 1)], "word string, wordcount bigint")
+    monkeypatch.setattr(type(df), "write", property(lambda self: Writer()))
+    outputs.append_jdbc(df, "jdbc:postgresql://db/x", "wordcount", {"user": "u"})
+    assert seen == {"mode": "append", "url": "jdbc:postgresql://db/x", "table": "wordcount",
+                    "properties": {"batchsize": "1000", "user": "u"}}
+
+
 def test_blocklist_job(spark, sf, tmp_dir):
     lines = spark.read.parquet(f"{sf}/keyed_lines.parquet")
     folder = os.path.join(tmp_dir, "kl")
