@@ -37,6 +37,12 @@ def con(sf):
     return duck(sf)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    return folder, duck(folder)
+
+
 CLICK_COUNTERS_SQL = f"""
 SELECT 'course' AS counter, day, NULL AS host, course_id, click_count FROM ({access_sql.DAILY_COURSE_CLICKS_SQL})
 UNION ALL
@@ -52,10 +58,11 @@ CASES = [c if len(c) == 3 else (*c, None) for c in CASES]
 
 
 @pytest.mark.parametrize("query,sql,text_col", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_duckdb(spark, sf, con, query, sql, text_col):
+def test_matches_duckdb(spark, tables, query, sql, text_col):
+    folder, con = tables
     if sql is None:
         sql = CLICK_COUNTERS_SQL
-    df = query(spark, sf)
+    df = query(spark, folder)
     assert_same(df.drop(text_col) if text_col else df, con, sql)
 
 
