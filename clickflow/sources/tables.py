@@ -20,10 +20,11 @@ MIN_BYTES_PER_TASK = 1 << 20
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table as a batch DataFrame (vectorized Parquet scan, pushdown on).
 
-    A table stored in few large files (or one row group) scans in few tasks,
-    which would leave the CPU-heavy parsing downstream on a handful of cores.
-    With ``spread``, such a scan is redistributed round-robin to the cluster's
-    parallelism, capped so every task gets at least ``MIN_BYTES_PER_TASK``. A
+    A table stored in few files scans in few tasks, which would leave the
+    CPU-heavy parsing downstream on a handful of cores. With ``spread``, when
+    the scan is expected to yield fewer splits than the cluster has cores (by
+    file count and ``spark.sql.files.maxPartitionBytes``), it is redistributed
+    round-robin, capped so every task gets at least ``MIN_BYTES_PER_TASK``. A
     table already split into enough files is left as it is.
     """
     configure(spark)
@@ -32,13 +33,22 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     if not spread:
         return df
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    size = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+    summary = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath)
+    size, files = summary.getLength(), summary.getFileCount()
+    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    expected_splits = max(files, -(-size // split_bytes))
     target = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
-    if target > df.rdd.getNumPartitions():
+    if target > expected_splits:
         df = df.repartition(int(target))
     return df
 
 
+def _bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
