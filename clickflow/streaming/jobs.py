@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators import access_log as al
 from clickflow.operators import blocklist, clicks, words
+from clickflow.operators.backfill import clicks_per_host, daily_counters
 from clickflow.session import builder, shared_root
 from clickflow.sinks import append_jdbc, preview
 from clickflow.sources.streams import read_kafka
@@ -29,11 +30,8 @@ MAIN_INTERVAL = "60 seconds"
 EXAMPLE_INTERVAL = "5 seconds"
 
 
-def _write_batch_dir(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def _write_batch_dir(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 class _RunId:
@@ -54,8 +52,9 @@ class _RunId:
 def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[], str]):
     """The per-batch step of the click statistics job.
 
-    Parses the batch once (persisted), then writes rejects, course deltas and
-    referrer deltas; each write replaces the batch's own folder.
+    Parses the batch once (persisted) and writes its rejects. Both counters
+    come from one small per-(day, host, course) aggregate, also computed once;
+    each write replaces the batch's own folder.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -65,15 +64,16 @@ def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[
         def rejects(c: DataFrame) -> None:
             _write_batch_dir(al.rejected_rows(c), f"{rejects_root}/run_id={run}", batch_id)
 
-        def course(c: DataFrame) -> None:
-            daily = clicks.daily_course_clicks(al.course_clicks(al.parsed_rows(c)))
-            store.write_batch("course", run, batch_id, daily.withColumn("host", F.lit(None).cast("string")))
-
-        def referrer(c: DataFrame) -> None:
-            referred = al.referred_clicks(al.course_clicks(al.parsed_rows(c)))
-            store.write_batch("referrer", run, batch_id, clicks.daily_referrer_clicks(referred))
+        def counters(c: DataFrame) -> None:
+            per_host = clicks_per_host(al.course_clicks(al.parsed_rows(c)))
+            course, referrer = daily_counters(per_host)
+            fan_out(
+                per_host,
+                lambda _: store.write_batch("course", run, batch_id, course.withColumn("host", F.lit(None).cast("string"))),
+                lambda _: store.write_batch("referrer", run, batch_id, referrer),
+            )
 
-        fan_out(classified, rejects, course, referrer)
+        fan_out(classified, rejects, counters)
 
     return process
 
@@ -113,7 +113,7 @@ USAGE = "Usage: click_stats_job <brokers-or-quorum> <group> <topics> <threads>"
 
 def parse_args(argv: list[str]) -> tuple[str, str, str, int]:
     """Exactly four arguments: servers, consumer group, comma-separated topics, thread count."""
-    if len(argv) != 4:
+    if len(argv) != 4 or not argv[3].isdigit():
         raise SystemExit(USAGE)
     servers, group, topics, threads = argv
     return servers, group, topics, int(threads)

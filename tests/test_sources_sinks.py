@@ -42,7 +42,7 @@ def test_publish_shape_and_ack(spark):
     assert _kafka_options("b:9092", "clean")["kafka.acks"] == "1"
 
 
-@pytest.mark.parametrize("argv", [[], ["b:9092", "g", "t"], ["b:9092", "g", "t", "1", "x"]])
+@pytest.mark.parametrize("argv", [[], ["b:9092", "g", "t"], ["b:9092", "g", "t", "1", "x"], ["b:9092", "g", "t", "two"]])
 def test_main_rejects_other_argument_counts(argv):
     with pytest.raises(SystemExit):
         jobs.parse_args(argv)
