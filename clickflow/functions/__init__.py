@@ -9,6 +9,7 @@ from clickflow.functions.access import (
     course_id,
     day_key,
     epoch_millis,
+    host_family,
     log_fields,
     parse_log_time,
     parse_status,
@@ -25,6 +26,7 @@ __all__ = [
     "decode_body",
     "decode_utf8",
     "epoch_millis",
+    "host_family",
     "log_fields",
     "parse_log_time",
     "parse_status",

@@ -87,6 +87,12 @@ def referrer_host(referer: Column) -> Column:
     return F.nullif(F.regexp_extract(F.replace(referer, F.lit("//"), F.lit("/")), _HOST, 1), F.lit(""))
 
 
+def host_family(host: Column) -> Column:
+    """A referrer host folded for grouping: lower case, without user info or port."""
+    without_user = F.regexp_replace(F.lower(host), r"^[^@]*@", "")
+    return F.regexp_replace(without_user, r":[0-9]*\z", "")
+
+
 def row_key(*parts: Column) -> Column:
     """Join key parts with '_', skipping NULL parts (day[_host]_course)."""
     return F.concat_ws("_", *[p.cast("string") for p in parts])

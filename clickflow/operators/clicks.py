@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions import day_key, referrer_host
+from clickflow.functions import day_key, host_family, referrer_host
 from clickflow.operators.joins import broadcast_if_small
 
 
@@ -179,3 +179,23 @@ def click_count_batches(course_rows_with_arrival: DataFrame, interval: str = "60
         day_key(F.col("ts")).alias("day"),
         "course_id",
     ).agg(_count())
+
+
+def referrer_host_families(referred: DataFrame) -> DataFrame:
+    """Referred clicks per day, folded host family and course.
+
+    The counters keep hosts exactly (case, port and user info make different
+    keys); this view folds those variants together for reporting.
+    """
+    return referred.groupBy(
+        day_key(F.col("ts")).alias("day"), host_family(F.col("host")).alias("host_family"), "course_id"
+    ).agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def hourly_error_rates(course_rows: DataFrame) -> DataFrame:
+    """Per hour and course: clicks, clicks answered with status 400 or above, and their ratio."""
+    return (
+        course_rows.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "course_id")
+        .agg(F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("status_code") >= 400).alias("errors"))
+        .withColumn("error_rate", F.col("errors") / F.col("clicks"))
+    )

@@ -209,3 +209,13 @@ def course_click_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Client addresses clustered by traffic profile, with crawler-like clients flagged."""
     return cluster_clients(_parsed(spark, folder))
+
+
+def referrer_host_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Referred course clicks per day, host family (case, port and user info folded) and course."""
+    return clicks.referrer_host_families(al.referred_clicks(_course_rows(spark, folder)))
+
+
+def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and course: clicks, error responses (status >= 400) and the error rate."""
+    return clicks.hourly_error_rates(_course_rows(spark, folder))

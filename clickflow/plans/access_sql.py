@@ -203,3 +203,20 @@ r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count
              host, click_count FROM h)
 SELECT * FROM r WHERE rank <= 5
 """
+
+REFERRER_HOST_FAMILIES_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+h AS (SELECT ts, course_id, {_HOST_SQL} AS host FROM c WHERE reason IS NULL AND course_id <> 0)
+SELECT strftime(ts, '%Y%m%d') AS day,
+       regexp_replace(regexp_replace(lower(host), '^[^@]*@', ''), ':[0-9]*$', '') AS host_family,
+       course_id, CAST(count(*) AS BIGINT) AS click_count
+FROM h WHERE host IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HOURLY_ERROR_RATES_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL})
+SELECT date_trunc('hour', ts) AS hour_start, course_id, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS errors,
+       count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_rate
+FROM c WHERE reason IS NULL AND course_id <> 0 GROUP BY 1, 2
+"""

@@ -29,6 +29,8 @@ CASES = [
     (access.top_referrer_hosts_per_day, access_sql.TOP_REFERRER_HOSTS_PER_DAY_SQL),
     (counters.counter_reconcile, counters_sql.COUNTER_RECONCILE_SQL),
     (jobs.click_backfill, None),
+    (access.referrer_host_families, access_sql.REFERRER_HOST_FAMILIES_SQL),
+    (access.hourly_error_rates, access_sql.HOURLY_ERROR_RATES_SQL),
 ]
 
 
