@@ -183,13 +183,25 @@ def running_daily_totals(spark: SparkSession, root: str, counter: str = "course"
 
 
 def start_hourly_clicks(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Hourly tumbling-window course clicks kept as a complete, overwritten result table."""
+    """Hourly tumbling-window course clicks, every row counted however late.
+
+    Update mode: each batch writes only the (hour, course) counts it changed,
+    so the work per batch follows the batch, not the whole history.
+    """
     counts = clicks.hourly_course_clicks(al.course_clicks(al.parse_access_log(messages)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/result")
+        _write_batch_dir(batch, f"{root}/updates", batch_id)
+
+    return run_per_batch(counts, process, f"{root}/checkpoint", trigger, output_mode="update")
 
-    return run_per_batch(counts, process, f"{root}/checkpoint", trigger, output_mode="complete")
+
+def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Latest count of every (hour, course) from the update log."""
+    updates = spark.read.schema(
+        "window_start TIMESTAMP, course_id INT, click_count BIGINT, batch_id BIGINT"
+    ).parquet(f"{root}/updates")
+    return updates.groupBy("window_start", "course_id").agg(F.max_by("click_count", "batch_id").alias("click_count"))
 
 
 def start_watermarked_daily_clicks(

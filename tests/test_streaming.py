@@ -221,7 +221,7 @@ def test_watermark_drops_rows_later_than_delay(spark, tmp_dir):
 def test_hourly_stream_equals_batch(spark, sf, landed, tmp_dir):
     root = os.path.join(tmp_dir, "hourly")
     run_to_end(jobs.start_hourly_clicks(_stream(spark, landed), root, trigger=ONCE))
-    got = _totals(spark.read.parquet(f"{root}/result"), ["window_start", "course_id"])
+    got = _totals(jobs.hourly_totals(spark, root), ["window_start", "course_id"])
     exp = _totals(clicks.hourly_course_clicks(al.course_clicks(al.parse_access_log(_messages(spark, sf)))), ["window_start", "course_id"])
     assert got == exp
 
