@@ -83,6 +83,7 @@ def start_click_stats(
     root: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the click statistics job on a message stream.
 
@@ -94,7 +95,7 @@ def start_click_stats(
     checkpoint = checkpoint or f"{root}/checkpoint"
     store = CounterStore(spark, f"{root}/counters")
     fn = click_stats_batch(store, f"{root}/rejects", _RunId(spark, checkpoint))
-    return run_per_batch(messages, fn, checkpoint, trigger or {"processingTime": MAIN_INTERVAL}, "click_stats")
+    return run_per_batch(messages, fn, checkpoint, trigger or {"processingTime": MAIN_INTERVAL}, query_name)
 
 
 def click_stats_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +133,7 @@ def main(argv: list[str] | None = None) -> None:
     name = re.sub(r"[^A-Za-z0-9_.-]+", "_", f"{group}-{topics}")
     root = f"{shared_root(spark)}/clickflow/click_stats_job/{name}"
     messages = read_kafka(spark, servers, topics, group_id=group, min_partitions=threads)
-    start_click_stats(messages, root).awaitTermination()
+    start_click_stats(messages, root, query_name=f"click_stats_{name}").awaitTermination()
 
 
 # ---------------------------------------------------------------- running daily counters
