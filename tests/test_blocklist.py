@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import blocklist
 
+# Made-up keyed lines for the test.
 LINES = [
     (1, "1,bot", "dropped"),
     (2, "2,bot,extra", "dropped"),

@@ -21,6 +21,7 @@ def _totals(df):
 
 
 def test_replayed_batch_does_not_add(spark):
+    # Made-up counter deltas: batch 1 is written twice.
     rows = [
         ("r1", 0, 0, "course", "20240105", None, 101, 3),
         ("r1", 0, 0, "course", "20240105", None, 102, 4),

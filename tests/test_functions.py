@@ -7,6 +7,7 @@ from clickflow.functions import decode_body, decode_utf8, referrer_host, second_
 from clickflow.functions.access import course_id
 from clickflow.operators import access_log as al
 
+# Made-up request paths for the test.
 COURSE_CASES = [
     ("/class/101.html", 101),
     ("/class/007.html", 7),
@@ -32,6 +33,7 @@ def test_course_id(spark):
     assert [(r.path, r.got) for r in got] == [(r.path, r.expected) for r in got]
 
 
+# Made-up referrers for the test.
 HOST_CASES = [
     ("http://a.example/s?q=x y", "a.example"),
     ("http://u@A.example:8080/x", "u@A.example:8080"),
@@ -52,6 +54,7 @@ def test_referrer_host(spark):
     assert [(r.referer, r.got) for r in got] == [(r.referer, r.expected) for r in got]
 
 
+# A made-up access line; the cases below change one field of it at a time.
 VALID = "10.0.8.8\t2024-01-05 09:30:07\t\"GET /class/101.html HTTP/1.1\"\t404\thttps://s1.example/find?q=x"
 
 
@@ -124,6 +127,7 @@ def test_tokenize(spark):
 
 
 def test_decode(spark):
+    # Made-up bodies for the test, some deliberately corrupted (invalid UTF-8).
     raw = [b"  value: 1 \r\n", b"\x00\tx y\x00", b"", b"   ", b"ab\xff\xfecd", b"\xed\xa0\x80x", b"\xc0\xafz"]
     df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(raw)], "i int, b binary")
     rows = df.select("i", decode_utf8(F.col("b")).alias("u"), decode_body(F.col("b")).alias("t")).collect()

@@ -26,6 +26,7 @@ def test_synthetic_log_is_partition_independent_and_parses(spark):
 
 
 def test_kafka_source_options():
+    # Made-up broker addresses and topics.
     opts = kafka_options("b1:9092,b2:9092", " weblog , other ", group_id="g1", min_partitions=4, max_offsets_per_trigger=1000)
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert opts["failOnDataLoss"] == "true"

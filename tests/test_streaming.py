@@ -175,6 +175,7 @@ def test_jdbc_sink_options(spark, monkeypatch):
         def jdbc(self, url, table, properties):
             seen.update(url=url, table=table, properties=properties)
 
+    # Made-up connection string and user name; nothing connects to them.
     df = spark.createDataFrame([("a", 1)], "word string, wordcount bigint")
     monkeypatch.setattr(type(df), "write", property(lambda self: Writer()))
     outputs.append_jdbc(df, "jdbc:postgresql://db/x", "wordcount", {"user": "u"})
