@@ -27,21 +27,23 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     Output: ip, session_start, session_end, events (rows, repeats included),
     courses (distinct non-zero course ids). Sessions may cross midnight.
 
-    Rows are ordered only within (client, hour bucket). Each bucket is reduced
-    to local sessions per course; a small per-bucket summary, ordered per
-    client, tells which session is still open when a bucket begins. Both
-    branches read the same shuffled rows, so the log is parsed and shuffled
-    once.
+    Rows are first collapsed to (client, second, course) with a map-side
+    partial count: log times have one-second resolution, so an hour bucket of
+    one client then holds at most 3,600 x courses rows however hot the client
+    or however many copies of a line arrive. Collapsed rows are ordered only
+    within (client, bucket); a small per-bucket summary, ordered per client,
+    tells which session is still open when a bucket begins. Both branches read
+    the same shuffled rows.
     """
     gap_us = F.lit(gap_seconds * 1_000_000)
     us = F.unix_micros
+    collapsed = clicks.groupBy(
+        "ip", "ts", F.when(F.col("course_id") != 0, F.col("course_id")).alias("course")
+    ).agg(F.count(F.lit(1)).alias("n"))
     # Stating the join keys' non-null filter here keeps both branches' shuffles identical, so Spark reuses one.
-    rows = clicks.select(
-        "ip",
-        "ts",
-        F.when(F.col("course_id") != 0, F.col("course_id")).alias("course"),
-        _bucket(F.col("ts"), bucket_seconds).alias("bucket"),
-    ).where(F.col("ip").isNotNull() & F.col("bucket").isNotNull())
+    rows = collapsed.withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)).where(
+        F.col("ip").isNotNull() & F.col("bucket").isNotNull()
+    )
     w = Window.partitionBy("ip", "bucket").orderBy("ts")
     prev = F.lag("ts").over(w)
     # A row that opens a session inside its bucket, judged from the previous row of the bucket;
@@ -50,11 +52,15 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         "_inner", F.when(prev.isNotNull() & (us(F.col("ts")) - us(prev) > gap_us), F.col("ts"))
     ).withColumn("_open", F.max("_inner").over(w))
     local = marked.groupBy("ip", "bucket", "_open", "course").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events")
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("events")
     )
 
+    # ``events`` is always positive; reading it here keeps this branch's input identical to the
+    # main branch's (otherwise pruned away), so both read one shuffle of the collapsed rows.
     per_bucket = local.groupBy("ip", "bucket").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("_open").alias("last_inner")
+        F.min(F.when(F.col("events") > 0, F.col("first_ts"))).alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("_open").alias("last_inner"),
     )
     wb = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last_ts").over(wb)
@@ -72,7 +78,7 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     )
     return sessions.groupBy("ip", "session_start").agg(
         F.max("last_ts").alias("session_end"),
-        F.sum("events").alias("events"),
+        F.sum("events").cast("bigint").alias("events"),
         F.count_distinct("course").alias("courses"),
     )
 
@@ -81,14 +87,17 @@ def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUC
     """Counts of consecutive (from_course, to_course) pairs per client and day.
 
     Rows are ordered by ts, topic, partition, offset within (client, day, hour
-    bucket); repeated identical rows sit next to each other and give self
-    pairs. The first and last course of each bucket, ordered per (client, day),
-    give the pairs that cross bucket edges. Both come from the same windowed
-    rows, so the log is shuffled once.
+    bucket). Identical repeated rows sit next to each other: they are first
+    collapsed to one row with a count (map-side), which gives n - 1 self pairs
+    and acts as one row towards its neighbours, so copies never pile up in one
+    task. The first and last course of each bucket, ordered per (client, day),
+    give the pairs that cross bucket edges; both come from the same windowed
+    rows, so the log is shuffled once more only in collapsed form.
     """
     order = ["ts", "topic", "partition", "offset"]
-    rows = course_rows.select(
-        "ip", day_key(F.col("ts")).alias("day"), _bucket(F.col("ts"), bucket_seconds).alias("bucket"), *order, "course_id"
+    collapsed = course_rows.groupBy("ip", *order, "course_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = collapsed.select(
+        "ip", day_key(F.col("ts")).alias("day"), _bucket(F.col("ts"), bucket_seconds).alias("bucket"), *order, "course_id", "n"
     )
     w = Window.partitionBy("ip", "day", "bucket").orderBy(*order)
     windowed = rows.select(
@@ -96,16 +105,29 @@ def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUC
         "day",
         "bucket",
         "course_id",
+        "n",
         F.lag("course_id").over(w).alias("from_course"),
         F.lead("course_id").over(w).alias("_next"),
     )
-    inner = windowed.where(F.col("from_course").isNotNull()).select("from_course", F.col("course_id").alias("to_course"))
+    inner = windowed.where(F.col("from_course").isNotNull()).select(
+        "from_course", F.col("course_id").alias("to_course"), F.lit(1).cast("bigint").alias("n")
+    )
+    copies = windowed.where(F.col("n") > 1).select(
+        F.col("course_id").alias("from_course"), F.col("course_id").alias("to_course"), (F.col("n") - 1).alias("n")
+    )
     ends = windowed.where(F.col("from_course").isNull() | F.col("_next").isNull()).groupBy("ip", "day", "bucket").agg(
         F.max(F.when(F.col("from_course").isNull(), F.col("course_id"))).alias("first_course"),
         F.max(F.when(F.col("_next").isNull(), F.col("course_id"))).alias("last_course"),
     )
     wb = Window.partitionBy("ip", "day").orderBy("bucket")
-    across = ends.select(F.lag("last_course").over(wb).alias("from_course"), F.col("first_course").alias("to_course")).where(
-        F.col("from_course").isNotNull()
+    across = ends.select(
+        F.lag("last_course").over(wb).alias("from_course"),
+        F.col("first_course").alias("to_course"),
+        F.lit(1).cast("bigint").alias("n"),
+    ).where(F.col("from_course").isNotNull())
+    return (
+        inner.unionByName(copies)
+        .unionByName(across)
+        .groupBy("from_course", "to_course")
+        .agg(F.sum("n").cast("bigint").alias("transitions"))
     )
-    return inner.unionByName(across).groupBy("from_course", "to_course").agg(F.count(F.lit(1)).alias("transitions"))

@@ -141,3 +141,15 @@ def test_clusters_flag_heavy_client(spark):
     out = {r.ip: r.crawler for r in client_traffic_clusters(df, k=3).collect()}
     assert out["10.9.9.9"] is True
     assert sum(out.values()) < 10
+
+
+def test_copies_collapse_without_changing_results(spark):
+    # Made-up clicks: one line delivered three times, then two more lines of the same client.
+    t = datetime(2026, 3, 2, 10, 0, 0)
+    rows = [("9.9.9.9", t, "t", 0, 5, 101)] * 3 + [("9.9.9.9", t + timedelta(seconds=5), "t", 0, 6, 102),
+                                                 ("9.9.9.9", t + timedelta(minutes=50), "t", 0, 7, 101)]
+    df = spark.createDataFrame(rows, "ip string, ts timestamp, topic string, partition int, offset bigint, course_id int")
+    pairs = {(r.from_course, r.to_course): r.transitions for r in course_transitions(df).collect()}
+    assert pairs == {(101, 101): 2, (101, 102): 1, (102, 101): 1}
+    sessions = sorted(tuple(r) for r in visitor_sessions(df).collect())
+    assert sessions == [("9.9.9.9", t, t + timedelta(seconds=5), 4, 2), ("9.9.9.9", t + timedelta(minutes=50), t + timedelta(minutes=50), 1, 1)]
