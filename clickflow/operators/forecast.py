@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.session import checkpoint_root
+
 
 def course_click_forecast(daily: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
     """Forecast clicks for the ``horizon_days`` days after the last day in ``daily``.
@@ -19,7 +21,10 @@ def course_click_forecast(daily: DataFrame, history_days: int = 28, horizon_days
     day, horizon, forecast_clicks (clipped at 0), trend (clicks per day),
     history_clicks.
     """
-    dated = daily.select(F.to_date("day", "yyyyMMdd").alias("date"), "course_id", "click_count")
+    # Daily totals are small (days x courses): written once so finding the last day and fitting
+    # the trend do not both recompute them from the log.
+    checkpoint_root(daily.sparkSession)
+    dated = daily.select(F.to_date("day", "yyyyMMdd").alias("date"), "course_id", "click_count").checkpoint()
     last = dated.agg(F.max("date")).first()[0]
     if last is None:
         return daily.sparkSession.createDataFrame(
