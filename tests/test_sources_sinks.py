@@ -51,3 +51,13 @@ def test_main_rejects_other_argument_counts(argv):
 
 def test_main_arguments():
     assert jobs.parse_args(["b:9092", "g", "t1,t2", "3"]) == ("b:9092", "g", "t1,t2", 3)
+
+
+def test_command_line_runner(spark, sf, tmp_dir):
+    from clickflow.__main__ import available, run
+
+    assert {"daily_course_clicks", "click_stats_job", "upsert_cells"} <= set(available())
+    out = run(spark, "increment_counters", sf, f"{tmp_dir}/totals")
+    assert out.columns == ["counter", "day", "host", "course_id", "click_count"] and out.count() > 0
+    with pytest.raises(SystemExit):
+        run(spark, "no_such_query", sf, f"{tmp_dir}/x")
