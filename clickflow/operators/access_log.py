@@ -112,10 +112,6 @@ def course_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("course_id") != 0)
 
 
-def with_host(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("host", referrer_host(F.col("referer")))
-
-
 def referred_clicks(course_rows: DataFrame) -> DataFrame:
     """Course clicks projected to (host, course, time), keeping those with a referrer host."""
     return (
