@@ -77,3 +77,29 @@ def test_parse_laws(spark, field_lists):
     course_rows = al.course_clicks(parsed)
     daily = clicks.daily_course_clicks(course_rows).agg(F.sum("click_count")).first()[0] or 0
     assert daily == course_rows.count()
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=60, max_size=60))
+def test_counter_totals_do_not_depend_on_batching(spark, sf, tmp_path_factory, assignment):
+    import uuid
+
+    from clickflow.streaming.counter_store import CounterStore
+    from clickflow.streaming.jobs import click_stats_batch
+
+    msgs = spark.read.parquet(f"{sf}/access_messages.parquet").orderBy("topic", "partition", "offset").limit(600)
+    msgs = msgs.withColumn("_b", F.pmod(F.col("offset"), F.lit(60))).persist()
+    root = str(tmp_path_factory.mktemp(f"batching-{uuid.uuid4().hex[:6]}"))
+    store = CounterStore(spark, f"{root}/counters")
+    process = click_stats_batch(store, f"{root}/rejects", lambda: "run")
+    groups = {}
+    for slot, batch in enumerate(assignment):
+        groups.setdefault(batch, []).append(slot)
+    for batch_id, slots in groups.items():
+        process(msgs.where(F.col("_b").isin(slots)).drop("_b"), batch_id)
+    got = {(r.counter, r.day, r.host, r.course_id): r.click_count for r in store.totals().collect()}
+    one = CounterStore(spark, f"{root}/one")
+    click_stats_batch(one, f"{root}/rejects1", lambda: "run")(msgs.drop("_b"), 0)
+    exp = {(r.counter, r.day, r.host, r.course_id): r.click_count for r in one.totals().collect()}
+    msgs.unpersist()
+    assert got == exp
