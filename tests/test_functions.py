@@ -98,6 +98,7 @@ def test_reject_reasons(spark):
     ).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", "line")
     got = {r.offset: r.reason for r in al.classify_lines(df).collect()}
     assert [got[i] for i in range(len(LINE_CASES))] == [reason for _, reason in LINE_CASES]
+    assert {reason for _, reason in LINE_CASES if reason} == set(al.REJECT_REASONS)
 
 
 def test_parsed_row_values(spark):
