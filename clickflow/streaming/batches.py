@@ -16,6 +16,7 @@ def run_per_batch(
     trigger: dict | None = None,
     query_name: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``fn(batch_df, batch_id)`` for every micro-batch.
 
@@ -23,12 +24,26 @@ def run_per_batch(
     ``{"processingTime": "60 seconds"}`` or ``{"availableNow": True}``).
     Progress lives in ``checkpoint``; after a restart the last unfinished batch
     is replayed with the same id, so ``fn`` must be idempotent per batch id.
+
+    A stateful query fixes its number of state partitions when it first starts
+    and keeps it in the checkpoint. ``state_partitions`` sets that number for
+    this query only (the session setting is restored once the query runs);
+    size it to the state, not to one batch.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def fan_out(batch: DataFrame, *writers: Callable[[DataFrame], None]) -> None:

@@ -206,7 +206,11 @@ def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_watermarked_daily_clicks(
-    messages: DataFrame, root: str, delay: str = "1 day", trigger: dict | None = None
+    messages: DataFrame,
+    root: str,
+    delay: str = "1 day",
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily course clicks that discard rows arriving later than ``delay`` behind the newest event time.
 
@@ -220,7 +224,9 @@ def start_watermarked_daily_clicks(
     def process(batch: DataFrame, batch_id: int) -> None:
         _write_batch_dir(batch, f"{root}/updates", batch_id)
 
-    return run_per_batch(counts, process, f"{root}/checkpoint", trigger, output_mode="update")
+    return run_per_batch(
+        counts, process, f"{root}/checkpoint", trigger, output_mode="update", state_partitions=state_partitions
+    )
 
 
 def watermarked_totals(spark: SparkSession, root: str) -> DataFrame:

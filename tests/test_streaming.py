@@ -214,7 +214,9 @@ def test_watermark_drops_rows_later_than_delay(spark, tmp_dir):
     _land(spark, spark.createDataFrame([msg(3, 20)], MESSAGE_SCHEMA), folder, "b", time.time() - 50)
     _land(spark, spark.createDataFrame([msg(4, 10), msg(5, 20)], MESSAGE_SCHEMA), folder, "c", time.time() - 20)
     root = os.path.join(tmp_dir, "wmout")
-    run_to_end(jobs.start_watermarked_daily_clicks(_stream(spark, folder), root, delay="1 day", trigger=ONCE))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_to_end(jobs.start_watermarked_daily_clicks(_stream(spark, folder), root, delay="1 day", trigger=ONCE, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     got = _totals(jobs.watermarked_totals(spark, root), ["day", "course_id"])
     assert got == {("20260310", 101): 1, ("20260320", 101): 3}
 
