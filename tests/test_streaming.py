@@ -256,3 +256,19 @@ def test_read_lines_from_landed_text_files(spark, tmp_dir):
     run_to_end(jobs.start_word_count(bodies, root, "landed_at", line_col="text", trigger=ONCE))
     got = {r.word: r["count"] for r in jobs.word_counts_by_batch(spark, root).collect()}
     assert got == {"value:": 2, "1": 1, "2": 1}
+
+
+def test_running_word_count_resumes_after_restart(spark, tmp_dir):
+    # Made-up text lines landed in two files; the second lands after the first run has stopped.
+    schema = "line_id bigint, source string, line_no int, landed_at timestamp, line string"
+    t0 = datetime(2026, 3, 2, 10)
+    for mode in ("complete", "update"):
+        folder = os.path.join(tmp_dir, "rw-in-" + mode)
+        os.makedirs(folder)
+        root = os.path.join(tmp_dir, "rw-" + mode)
+        _land(spark, spark.createDataFrame([(1, "a", 1, t0, "a b a")], schema), folder, "a", time.time() - 100)
+        run_to_end(jobs.start_running_word_count(spark.readStream.schema(schema).parquet(folder), root, mode=mode, trigger=ONCE))
+        _land(spark, spark.createDataFrame([(2, "b", 1, t0, "b it's")], schema), folder, "b", time.time() - 50)
+        run_to_end(jobs.start_running_word_count(spark.readStream.schema(schema).parquet(folder), root, mode=mode, trigger=ONCE))
+        got = {r.word: r["count"] for r in jobs.running_word_totals(spark, root, mode).collect()}
+        assert got == {"a": 2, "b": 2, "it's": 1}
