@@ -61,3 +61,15 @@ def test_command_line_runner(spark, sf, tmp_dir):
     assert out.columns == ["counter", "day", "host", "course_id", "click_count"] and out.count() > 0
     with pytest.raises(SystemExit):
         run(spark, "no_such_query", sf, f"{tmp_dir}/x")
+
+
+def test_topic_io_without_connector_fails_clearly(spark):
+    from clickflow.sinks.outputs import publish_messages
+    from clickflow.sources.streams import read_kafka
+
+    # Made-up broker address; no broker or connector is present in the test environment.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_kafka(spark, "localhost:1", "weblog")
+    df = spark.createDataFrame([("a",)], "line string")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish_messages(df, "localhost:1", "clean")
