@@ -153,3 +153,16 @@ def test_copies_collapse_without_changing_results(spark):
     assert pairs == {(101, 101): 2, (101, 102): 1, (102, 101): 1}
     sessions = sorted(tuple(r) for r in visitor_sessions(df).collect())
     assert sessions == [("9.9.9.9", t, t + timedelta(seconds=5), 4, 2), ("9.9.9.9", t + timedelta(minutes=50), t + timedelta(minutes=50), 1, 1)]
+
+
+def test_forecast_held_out_days(spark, sf):
+    daily = access.daily_course_clicks(spark, sf)
+    days = sorted({r.day for r in daily.select("day").distinct().collect()})
+    cutoff = days[-8]
+    history = daily.where(F.col("day") <= cutoff)
+    actual = {(r.course_id, r.day): r.click_count for r in daily.where(F.col("day") > cutoff).collect()}
+    fc = {(r.course_id, r.day): r.forecast_clicks for r in course_click_forecast(history, 21, 7).collect()}
+    keys = {k for k in fc if k[1] in set(days[-7:])}
+    err = sum(abs(fc[k] - actual.get(k, 0)) for k in keys)
+    zero = sum(actual.get(k, 0) for k in keys)
+    assert keys and err < 0.5 * zero
