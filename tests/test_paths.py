@@ -166,3 +166,10 @@ def test_forecast_held_out_days(spark, sf):
     err = sum(abs(fc[k] - actual.get(k, 0)) for k in keys)
     zero = sum(actual.get(k, 0) for k in keys)
     assert keys and err < 0.5 * zero
+
+
+def test_heaviest_client_is_flagged(spark, sf):
+    out = access.client_traffic_clusters(spark, sf)
+    top = out.orderBy(F.desc("requests"), "ip").first()
+    assert top.crawler is True
+    assert out.where("crawler").count() < 0.5 * out.count()
