@@ -122,3 +122,19 @@ def test_upsert_cells(spark):
     assert got == {("r", "q"): ("y", 2), ("r", "o"): ("keep", 1), ("s", "q"): ("b", 5)}
     conflicts = cells.cell_version_conflicts(puts).collect()
     assert [(c.row_key, c.version, c["values"], c.writes) for c in conflicts] == [("s", 5, ["a", "b"], 2)]
+
+
+def test_backfill_rerun_overwrites(spark, sf, tmp_dir):
+    from clickflow.operators import backfill
+
+    msgs = spark.read.parquet(f"{sf}/access_messages.parquet")
+    out = f"{tmp_dir}/backfill"
+    backfill.click_backfill(msgs, out)
+    first = _totals(backfill.read_backfill(spark, out))
+    backfill.click_backfill(msgs, out)
+    assert _totals(backfill.read_backfill(spark, out)) == first
+    from clickflow.operators import access_log as al
+
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() == al.access_log_rejects(msgs).count()
+    assert set(rejects.columns) >= {"line", "reason"}
