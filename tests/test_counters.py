@@ -138,3 +138,12 @@ def test_backfill_rerun_overwrites(spark, sf, tmp_dir):
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() == al.access_log_rejects(msgs).count()
     assert set(rejects.columns) >= {"line", "reason"}
+
+
+def test_upsert_into_existing_cells(spark):
+    cols = "row_key string, family string, qualifier string, value string, version bigint"
+    # Made-up cells: the current table and a batch of writes, one of them older than what is stored.
+    existing = spark.createDataFrame([("r", "f", "a", "old", 5), ("r", "f", "b", "keep", 1)], cols)
+    puts = spark.createDataFrame([("r", "f", "a", "stale", 3), ("r", "f", "c", "new", 1), ("r", "f", "c", "new", 1)], cols)
+    got = {r.qualifier: (r.value, r.version) for r in cells.upsert_cells(puts, existing).collect()}
+    assert got == {"a": ("old", 5), "b": ("keep", 1), "c": ("new", 1)}
