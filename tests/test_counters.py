@@ -99,6 +99,9 @@ def test_store_overwrites_replayed_batch(spark, tmp_dir):
     assert _totals(store.totals()) == {("course", "20240105", None, 101): 8, ("course", "20240105", None, 102): 6}
     store.rollup()
     assert _totals(store.totals()) == {("course", "20240105", None, 101): 8, ("course", "20240105", None, 102): 6}
+    keys = spark.createDataFrame([(1, "course", "20240105", None, 101), (2, "course", "20240105", None, 999)],
+                                 "lookup_id bigint, counter string, day string, host string, course_id int")
+    assert {r.lookup_id: r.click_count for r in store.lookup(keys).collect()} == {1: 8, 2: 0}
 
 
 def test_rollup_law_on_table(spark, sf, tmp_dir):
