@@ -18,6 +18,12 @@ def parsed(spark, sf):
     return access.parse_access_log(spark, sf).collect()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder_rows(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    return folder, access.parse_access_log(spark, folder).collect()
+
+
 def brute_sessions(rows, gap=timedelta(minutes=30)):
     by_ip = {}
     for r in rows:
@@ -39,9 +45,10 @@ def _summary(ip, rs):
     return (ip, rs[0].ts, rs[-1].ts, len(rs), len({r.course_id for r in rs if r.course_id != 0}))
 
 
-def test_sessions_match_brute_force(spark, sf, parsed):
-    got = {tuple(r) for r in access.visitor_sessions(spark, sf).collect()}
-    assert got == brute_sessions(parsed)
+def test_sessions_match_brute_force(spark, folder_rows):
+    folder, rows = folder_rows
+    got = {tuple(r) for r in access.visitor_sessions(spark, folder).collect()}
+    assert got == brute_sessions(rows)
 
 
 def test_sessions_do_not_depend_on_bucket_size(spark, sf):
@@ -73,9 +80,10 @@ def brute_transitions(rows):
     return pairs
 
 
-def test_transitions_match_brute_force(spark, sf, parsed):
-    got = {(r.from_course, r.to_course): r.transitions for r in access.course_transition_counts(spark, sf).collect()}
-    assert got == dict(brute_transitions(parsed))
+def test_transitions_match_brute_force(spark, folder_rows):
+    folder, rows = folder_rows
+    got = {(r.from_course, r.to_course): r.transitions for r in access.course_transition_counts(spark, folder).collect()}
+    assert got == dict(brute_transitions(rows))
 
 
 def brute_rank(pairs, d=0.85):
