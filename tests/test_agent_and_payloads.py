@@ -16,6 +16,11 @@ def _tokens(line):
     return line.rstrip(" ").split(" ")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def events(spark, sf):
     return spark.read.parquet(f"{sf}/agent_events.parquet").collect()
