@@ -193,7 +193,8 @@ GROUP BY 1, 2
 """
 
 DEDUP_ACCESS_MESSAGES_SQL = """
-SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp", timestampType FROM access_messages
+SELECT DISTINCT topic, "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM access_messages
 """
 
 TOP_REFERRER_HOSTS_PER_DAY_SQL = f"""

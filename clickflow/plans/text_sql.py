@@ -33,7 +33,7 @@ FROM access_messages GROUP BY 1
 
 LANDED_FILE_INVENTORY_SQL = """
 SELECT source, CAST(count(*) AS BIGINT) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
-       min(landed_at) AS landed_at, ends_with(source, '-retry.txt') AS retry
+       timezone('UTC', min(landed_at)) AS landed_at, ends_with(source, '-retry.txt') AS retry
 FROM text_lines GROUP BY 1
 """
 
