@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -135,7 +136,7 @@ def encode_texts(
                 token = match.encode()
                 whole = find(token)
                 ids += [whole] if whole >= 0 else merge_bytes(token, ranks)
-            return np.array(ids, dtype="<i4").tobytes()
+            return array("i", ids).tobytes()
 
         encoder = CachedEncoder(pack)
         for batch in batches:

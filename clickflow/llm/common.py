@@ -13,6 +13,7 @@ from clickflow.session import scratch_path
 #: Whole texts that a Python worker gets at once.
 TEXTS_AT_ONCE = 1000
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,10 +41,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     Cuts the lineage: later steps reread the files when an executor is lost, and nothing
-    above is computed twice.
+    above is computed twice. The shuffle files of the query that wrote it are freed at once.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -59,11 +61,16 @@ def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
 
 
 @contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Within it, Python workers get so many rows at once from queries that run."""
-    before = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, str(rows))
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within it, queries that run have another value of a session setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
+        spark.conf.set(name, before)
+
+
+def batches_of(spark: SparkSession, rows: int):
+    """Within it, Python workers get so many rows at once from queries that run."""
+    return setting(spark, _BATCH_ROWS, str(rows))

@@ -12,16 +12,17 @@ rows are packed one by one; an empty table gives no pieces; other columns are ig
 
 from __future__ import annotations
 
-import os
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.bpe import SPLIT_PATTERN, read_vocabulary
 from clickflow.llm.common import map_texts, stored, text_or_empty
 from clickflow.llm.pretokens import CachedEncoder
 
@@ -29,7 +30,7 @@ from clickflow.llm.pretokens import CachedEncoder
 MAX_PADDING = 0.01
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: str) -> DataFrame:
+def token_ids(docs: DataFrame, rank_file: str, end_id: int, size: int, id_col: str) -> DataFrame:
     """Each document's ids, and its place among those of its task.
 
     ``ids`` holds unsigned little-endian 32-bit numbers, ``end_id`` last. ``task``,
@@ -37,21 +38,15 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: s
     ``full_before`` (full sequences of the task's earlier documents) number the documents;
     they hold once the result is stored.
     """
-    with open(tokenizer) as file:
-        definition = file.read()
-    end = np.array([end_id], dtype="<u4").tobytes()
+    ranks = {token: rank for rank, token in enumerate(read_vocabulary(rank_file))}
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        bpe = Tokenizer.from_str(definition)
-        bpe.encode_special_tokens = True
-        encoder = CachedEncoder(
-            lambda piece: np.array(
-                bpe.encode(piece, add_special_tokens=False).ids, dtype="<u4"
-            ).tobytes()
-        )
+        ids_of = tiktoken.Encoding(
+            "documents", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}
+        ).encode_ordinary
+        encoder = CachedEncoder(lambda piece: array("I", ids_of(piece)).tobytes())
         task, seen, full = TaskContext.get().partitionId(), Counter(), 0
         for batch in batches:
             ids, nth, before = [], [], []
@@ -169,17 +164,17 @@ def _places(packs: list[tuple[int, list[tuple]]]) -> tuple[list[tuple], int]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 1024, id_col: str = "doc_id"
+    docs: DataFrame, rank_file: str, end_id: int = 0, size: int = 1024, id_col: str = "doc_id"
 ) -> DataFrame:
     """Pieces of all documents and their places in sequences of at most ``size`` tokens.
 
-    ``tokenizer`` is the path of a byte-level BPE definition. Returns a row per piece:
+    ``rank_file`` holds a byte-level BPE vocabulary by rank. Returns a row per piece:
     ``id``, ``start`` (the document's ids before it), ``length``, ``ids`` (binary, unsigned
     little-endian 32-bit), ``doc_tokens``, ``sequence_id`` (consecutive from 0) and
     ``offset`` in that sequence.
     """
     spark = docs.sparkSession
-    tokens = stored(token_ids(docs, tokenizer, end_id, size, id_col), "token-ids")
+    tokens = stored(token_ids(docs, rank_file, end_id, size, id_col), "token-ids")
     n_tokens = F.octet_length("ids") / 4
     tokens = tokens.withColumn("doc_tokens", n_tokens.cast("long"))
     tokens = tokens.withColumn("rest", F.col("doc_tokens") % size)

@@ -28,7 +28,7 @@ def _tokenizer(name: str) -> str:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    pieces = packing.pack_documents(read_documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"))
+    pieces = packing.pack_documents(read_documents(spark, sf_dir), _tokenizer("byte_bpe_50k.tiktoken"))
     return pieces.select(
         F.col("id").alias("doc_id"),
         "start",

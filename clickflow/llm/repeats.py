@@ -90,7 +90,10 @@ def _runs(column: pa.Array, threshold: int, gram: int) -> Iterator[tuple]:
 
 
 def repeated_spans(docs: DataFrame, threshold: int, gram: int, text_col: str, id_col: str) -> DataFrame:
-    """Rows (doc, start, length): ``length`` strings from ``start`` on that occur elsewhere too."""
+    """(doc, spans): of (start, length), ``length`` strings from ``start`` on that occur elsewhere.
+
+    A document can have several rows.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,57 +110,63 @@ def repeated_spans(docs: DataFrame, threshold: int, gram: int, text_col: str, id
                 )
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Single suffixes of the runs in question, by the hash of their first bytes."""
+        """Each string of the open runs, by the hash of all its bytes."""
         for batch in batches:
-            for i, spans in enumerate(batch.column(2).to_pylist()):
-                doc = batch.slice(i, 1)
-                data, _ = text_buffer(doc.column(1))
-                for span in spans:
-                    begin, n = span["start"], span["length"]
-                    hashes = RollingHash(data[begin : begin + n + threshold - 1]).windows(threshold)
+            for i, spans in enumerate(batch.column(1)):
+                data, _ = text_buffer(batch.column(0).slice(i, 1))
+                run, start, length = (field.to_numpy() for field in spans.values.flatten())
+                for part in np.unique(start // PART_BYTES):
+                    chosen = start // PART_BYTES == part
+                    at = part * PART_BYTES
+                    hashes = RollingHash(data[at : at + 2 * PART_BYTES]).windows(threshold)
+                    n = length[chosen]
+                    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     yield pa.record_batch(
                         [
-                            doc.column(0).take(pa.array(np.zeros(n, np.int64))),
-                            pa.array(np.arange(begin, begin + n), pa.int32()),
-                            pa.array(np.full(n, span["settled"])),
-                            pa.array(hashes.view(np.int64)),
+                            pa.array(hashes[np.repeat(start[chosen] - at, n) + place].view(np.int64)),
+                            pa.array(np.repeat(run[chosen], n)),
+                            pa.array(place, pa.int32()),
                         ],
-                        names=["doc", "start", "settled", "string"],
+                        names=["string", "run", "place"],
                     )
 
     texts = docs.select(row_key(id_col, text_col).alias("doc"), text_or_empty(text_col).alias("text"))
     doc_type = texts.schema["doc"].dataType.simpleString()
-    every = map_texts(texts, runs, f"doc {doc_type}, start int, length int, anchor bigint, body bigint")
+    every = map_texts(
+        texts, runs, f"doc {doc_type}, start int, length int, anchor bigint, body bigint"
+    )
 
     anchors = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    met = stored(every.join(anchors, "anchor"), "anchored-runs")
+    met = every.join(anchors, "anchor").withColumn("run", F.monotonically_increasing_id())
+    met = stored(met, "anchored-runs")
 
-    first = F.min(F.struct("doc", "start", "length"))
-    bodies = met.groupBy("anchor", "body").agg(F.count("*").alias("n"), first.alias("first"))
+    bodies = met.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min("run").alias("run"))
     bodies = stored(bodies, "run-bodies")
     equal = met.join(bodies.where("n > 1").select("anchor", "body"), ["anchor", "body"], "left_semi")
 
     # Runs that differ but share an anchor can share strings: one run of each kind goes on.
-    mixed = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    open_runs = bodies.join(mixed, "anchor").select("first.*", (F.col("n") > 1).alias("settled"))
+    mixed = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    open_runs = met.join(bodies.join(mixed, "anchor").select("run"), "run")
     open_runs = open_runs.groupBy("doc").agg(
-        F.collect_list(F.struct("start", "length", "settled")).alias("spans")
+        F.collect_list(F.struct("run", "start", "length")).alias("runs")
     )
-    single = map_texts(
-        texts.join(open_runs, "doc"), strings, f"doc {doc_type}, start int, settled boolean, string bigint"
+    open_texts = texts.join(open_runs, "doc").select("text", "runs")
+    single = stored(
+        map_texts(open_texts, strings, "string bigint, run bigint, place int"), "open-strings"
     )
-    single = stored(single, "open-strings")
     again = single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    shared = single.where("not settled").join(again, "string", "left_semi")
-    return equal.select("doc", "start", "length").unionByName(
-        shared.select("doc", "start", F.lit(1).alias("length"))
-    )
+    shared = single.join(again, "string", "left_semi").groupBy("run")
+    shared = shared.agg(F.collect_list("place").alias("places")).join(met, "run")
+
+    one = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).alias("length")))
+    whole = F.array(F.struct("start", "length"))
+    return equal.select("doc", whole.alias("spans")).union(shared.select("doc", one.alias("spans")))
 
 
 def remove_repeats(
     docs: DataFrame,
     threshold: int = 200,
-    gram: int = 50,
+    gram: int = 100,
     text_col: str = "text",
     id_col: str = "doc_id",
     as_text: bool = False,
@@ -193,7 +202,8 @@ def remove_repeats(
             )
 
     spans = repeated_spans(docs, threshold, gram, text_col, id_col)
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = stored(spans, "repeated-spans")
     kept_columns = [name for name in docs.columns if name not in ("removed", "kept")]
     rows = docs.select(row_key(id_col, text_col).alias("doc"), F.struct(*kept_columns).alias("row"))
     rows = rows.join(spans, "doc", "left")
