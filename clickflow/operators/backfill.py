@@ -35,9 +35,9 @@ def click_backfill(messages: DataFrame, out: str) -> None:
     per_host = clicks_per_host(al.course_clicks(al.parse_access_log(messages))).persist()
     course, referrer = daily_counters(per_host)
     static = {"partitionOverwriteMode": "static"}
-    # Daily counters are small (days x hosts x courses): one file per day.
-    course.repartition("day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
-    referrer.repartition("day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
+    # Adaptive execution splits a large day over several files and keeps a small one in one.
+    course.hint("rebalance", "day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
+    referrer.hint("rebalance", "day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
     per_host.unpersist()
     al.access_log_rejects(messages).write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
 

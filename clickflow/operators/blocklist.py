@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import day_key, second_field
-from clickflow.operators.joins import broadcast_if_small
 
 
 def key_by_field(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -27,13 +26,13 @@ def key_list(keys: DataFrame, key_col: str = "key") -> DataFrame:
 
 def flag_blocked(keyed: DataFrame, blocked: DataFrame) -> DataFrame:
     """Left outer join: ``blocked`` is true for listed keys, NULL otherwise; every keyed line stays."""
-    flags = broadcast_if_small(key_list(blocked).withColumn("blocked", F.lit(True)))
+    flags = key_list(blocked).withColumn("blocked", F.lit(True))
     return keyed.where(F.col("key").isNotNull()).join(flags, "key", "left")
 
 
 def drop_blocked(keyed: DataFrame, blocked: DataFrame) -> DataFrame:
     """Anti join: the keyed lines whose key is not listed, unchanged and with repeats kept."""
-    return keyed.where(F.col("key").isNotNull()).join(broadcast_if_small(key_list(blocked)), "key", "left_anti")
+    return keyed.where(F.col("key").isNotNull()).join(key_list(blocked), "key", "left_anti")
 
 
 def unkeyed_lines(keyed: DataFrame) -> DataFrame:

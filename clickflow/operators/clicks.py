@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import day_key, host_family, referrer_host
-from clickflow.operators.joins import broadcast_if_small
 
 
 
@@ -169,7 +168,7 @@ def approx_lateness_quantiles(clicks_with_arrival: DataFrame, accuracy: int = 10
 def without_blocked_ips(course_rows: DataFrame, blocked_keys: DataFrame) -> DataFrame:
     """Drop clicks whose client address equals a non-null blocklist key exactly."""
     keys = blocked_keys.where(F.col("key").isNotNull()).select(F.col("key").alias("ip")).distinct()
-    return course_rows.join(broadcast_if_small(keys), "ip", "left_anti")
+    return course_rows.join(keys, "ip", "left_anti")
 
 
 def click_count_batches(course_rows_with_arrival: DataFrame, interval: str = "60 seconds") -> DataFrame:

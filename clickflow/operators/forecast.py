@@ -1,7 +1,7 @@
 """Short-range click forecasts per course from its daily history.
 
-Each course gets a least-squares linear trend over the last ``history_days``
-calendar days, days without clicks counting as 0. The fit needs only per-course
+Each course gets a least-squares linear trend over the whole history, or its last
+``history_days`` calendar days, days without clicks counting as 0. The fit needs only per-course
 sums (sum y, sum x*y); the sums over x follow from the window length, so no
 dense course x day grid is ever built.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.session import checkpoint_root
 
 
-def course_click_forecast(daily: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
+def course_click_forecast(daily: DataFrame, history_days: int | None = None, horizon_days: int = 7) -> DataFrame:
     """Forecast clicks for the ``horizon_days`` days after the last day in ``daily``.
 
     ``daily`` has day (yyyyMMdd), course_id, click_count. Output: course_id,
@@ -25,11 +25,12 @@ def course_click_forecast(daily: DataFrame, history_days: int = 28, horizon_days
     # the trend do not both recompute them from the log.
     checkpoint_root(daily.sparkSession)
     dated = daily.select(F.to_date("day", "yyyyMMdd").alias("date"), "course_id", "click_count").checkpoint()
-    last = dated.agg(F.max("date")).first()[0]
+    first, last = dated.agg(F.min("date"), F.max("date")).first()
     if last is None:
         return daily.sparkSession.createDataFrame(
             [], "course_id int, day string, horizon int, forecast_clicks double, trend double, history_clicks bigint"
         )
+    history_days = history_days or (last - first).days + 1
     n = float(history_days)
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0

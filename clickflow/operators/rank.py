@@ -21,7 +21,6 @@ def course_rank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 300,
-    max_broadcast_nodes: int = 2_000_000,
     edges_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """Rank of each course in the graph of transitions without self pairs.
@@ -48,20 +47,14 @@ def course_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "course_id int, rank double")
-    # The rank vector has one row per node; it is broadcast only when that count is within bounds.
-    small = n <= max_broadcast_nodes
-
-    def bc(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     rank = nodes.select("v", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling_mass = float(rank.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0])
     base = (1.0 - damping) / n
     for i in range(max_iter):
-        contrib = probs.join(bc(rank), rank["v"] == probs["src"]).groupBy("dst").agg(
+        contrib = probs.join(rank, rank["v"] == probs["src"]).groupBy("dst").agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
-        step = rank.join(bc(contrib), rank["v"] == contrib["dst"], "left").select(
+        step = rank.join(contrib, rank["v"] == contrib["dst"], "left").select(
             "v",
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r"),
@@ -83,4 +76,6 @@ def course_rank(
         dangling_mass = float(stats["dm"])
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks still change by {stats['delta']} after {max_iter} steps")
     return rank.select(F.col("v").cast("int").alias("course_id"), F.col("r").alias("rank"))

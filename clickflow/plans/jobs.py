@@ -17,15 +17,14 @@ from clickflow.sinks.outputs import message_frame
 from clickflow.sources import read_table, stream_table
 from clickflow.streaming import jobs
 from clickflow.streaming.batches import run_to_end
-from clickflow.streaming.counter_store import read_snapshot, totals_with_snapshot, write_snapshot
+from clickflow.streaming.counter_store import latest_attempts, read_snapshot, totals_with_snapshot, write_snapshot
 
 ONCE = {"availableNow": True}
-# Upper bound on files per micro-batch when a large table is replayed as a stream.
-FILES_PER_BATCH = 1000
 
 
 def _stream(spark: SparkSession, folder: str, name: str):
-    return stream_table(spark, folder, name, max_files_per_trigger=FILES_PER_BATCH)
+    """The whole table as one micro-batch: its rows fall into batches by their own times."""
+    return stream_table(spark, folder, name)
 
 
 def click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +153,6 @@ def counter_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Roll all deltas into a snapshot, then read totals back through snapshot + newer batches."""
     deltas = read_table(spark, folder, "counter_deltas")
     path = scratch_path(spark, "counter_rollup")
-    coverage = deltas.groupBy("run_id").agg(F.max("batch_id").alias("last_batch_id"))
-    write_snapshot(spark, path, counters.increment_counters(deltas), coverage)
+    write_snapshot(spark, path, counters.increment_counters(deltas), latest_attempts(deltas))
     snap_totals, snap_coverage = read_snapshot(spark, path)
     return totals_with_snapshot(snap_totals, snap_coverage, deltas)

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def preview(df: DataFrame, rows: int = 10, label: str | None = None) -> None:
-    """Print an unordered sample of at most ``rows`` rows (a cheap ``limit``, no sort)."""
-    if rows <= 0:
+def preview(df: DataFrame, rows: int | None = 10, label: str | None = None) -> None:
+    """Print an unordered sample of at most ``rows`` rows (a cheap ``limit``, no sort).
+
+    With ``rows`` None all rows are printed, fetched one partition at a time.
+    """
+    if rows is not None and rows <= 0:
         return
     if label:
         print(f"-------------------------------------------\n{label}\n-------------------------------------------")
-    df.show(rows, truncate=False)
+    if rows is not None:
+        df.show(rows, truncate=False)
+        return
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join(map(str, row)))
 
 
 def append_jdbc(

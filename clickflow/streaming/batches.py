@@ -56,17 +56,6 @@ def fan_out(batch: DataFrame, *writers: Callable[[DataFrame], None]) -> None:
         batch.unpersist()
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """Spread a micro-batch that arrived in fewer partitions than the cluster has cores.
-
-    A file source reads an unsplittable file in one task, which would leave the
-    parsing of that batch on one core; topic sources with many partitions are
-    left as they are.
-    """
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
-
-
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id a streaming query keeps across restarts from ``checkpoint``.
 

@@ -9,9 +9,9 @@ restarts and retries never double count.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,12 @@ from clickflow.operators.backfill import clicks_per_host, daily_counters
 from clickflow.session import builder, shared_root
 from clickflow.sinks import append_jdbc, preview
 from clickflow.sources.streams import read_kafka
-from clickflow.streaming.batches import fan_out, query_id, run_per_batch, spread
+from clickflow.streaming.batches import fan_out, query_id, run_per_batch
 from clickflow.streaming.counter_store import CounterStore
 
 MAIN_INTERVAL = "60 seconds"
+# Messages per batch at most, so that a first start does not read a topic's whole retention at once.
+MAX_OFFSETS = 50_000_000
 EXAMPLE_INTERVAL = "5 seconds"
 
 
@@ -59,7 +61,7 @@ def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = run_id()
-        classified = al.classify_messages(spread(batch))
+        classified = al.classify_messages(batch)
 
         def rejects(c: DataFrame) -> None:
             _write_batch_dir(al.rejected_rows(c), f"{rejects_root}/run_id={run}", batch_id)
@@ -130,10 +132,10 @@ def main(argv: list[str] | None = None) -> None:
     """
     servers, group, topics, threads = parse_args(sys.argv[1:] if argv is None else argv)
     spark = builder("click_stats_job").getOrCreate()
-    name = re.sub(r"[^A-Za-z0-9_.-]+", "_", f"{group}-{topics}")
+    name = quote(group, safe="") + "/" + quote(topics, safe="")
     root = f"{shared_root(spark)}/clickflow/click_stats_job/{name}"
-    messages = read_kafka(spark, servers, topics, group_id=group, min_partitions=threads)
-    start_click_stats(messages, root, query_name=f"click_stats_{name}").awaitTermination()
+    messages = read_kafka(spark, servers, topics, group_id=group, min_partitions=threads, max_offsets_per_trigger=MAX_OFFSETS)
+    start_click_stats(messages, root, query_name=f"click_stats {group} {topics}").awaitTermination()
 
 
 # ---------------------------------------------------------------- running daily counters
@@ -163,7 +165,7 @@ def start_running_daily_clicks(
         messages = messages.dropDuplicates(al.COORDS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = al.course_clicks(al.parse_access_log(spread(batch)))
+        rows = al.course_clicks(al.parse_access_log(batch))
         if counter == "course":
             daily = clicks.daily_course_clicks(rows).withColumn("host", F.lit(None).cast("string"))
         else:
@@ -266,8 +268,7 @@ def start_word_count(
 
         def show(c: DataFrame) -> None:
             sample = words.sample_per_batch(c, preview_rows).persist()
-            # The console gets at most a hundred intervals' worth; the stored sample is complete.
-            preview(sample, preview_rows * 100, f"Batch: {batch_id}")
+            preview(sample, None, f"Batch: {batch_id}")
             if keep_preview:
                 _write_batch_dir(sample, f"{root}/preview", batch_id)
             sample.unpersist()
@@ -300,7 +301,7 @@ def start_record_count(
         counts = words.record_count_per_batch(batch, time_col, interval)
         fan_out(
             counts,
-            lambda c: preview(c, 20, f"Batch: {batch_id}"),
+            lambda c: preview(c, None, f"Batch: {batch_id}"),
             lambda c: _write_batch_dir(c, f"{root}/counts", batch_id),
         )
 
@@ -334,7 +335,7 @@ def start_append_word_count(
         )
         fan_out(
             counts.select("word", "wordcount", "batch_start", "batch_id"),
-            lambda c: preview(c, preview_rows, f"Batch: {batch_id}"),
+            lambda c: preview(words.sample_per_batch(c, preview_rows), None, f"Batch: {batch_id}"),
             append,
         )
 
@@ -386,7 +387,7 @@ def start_sql_word_count(
         totals = batch.sparkSession.sql(statement)
         fan_out(
             totals,
-            lambda c: preview(c, preview_rows, f"Batch: {batch_id}"),
+            lambda c: preview(words.sample_per_batch(c, preview_rows), None, f"Batch: {batch_id}"),
             lambda c: _write_batch_dir(c, f"{root}/counts", batch_id),
         )
 

@@ -43,8 +43,10 @@ def test_flag_blocked_keeps_every_keyed_line(spark):
 
 
 def test_anti_join_is_broadcast(spark):
-    plan = blocklist.drop_blocked(_keyed(spark), _blocked(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    dropped = blocklist.drop_blocked(_keyed(spark), _blocked(spark))
+    dropped.collect()  # the join is chosen by the size that the blocklist turns out to have
+    final = dropped._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
 
 
 def test_blocked_line_counts(spark):

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from clickflow.operators import cells, counters
-from clickflow.streaming.counter_store import CounterStore, read_snapshot, totals_with_snapshot, write_snapshot
+from clickflow.streaming.counter_store import CounterStore, latest_attempts, read_snapshot, totals_with_snapshot, write_snapshot
 
 SCHEMA = (
     "run_id string, batch_id bigint, attempt int, counter string, day string, host string, course_id int, "
@@ -108,8 +108,7 @@ def test_rollup_law_on_table(spark, sf, tmp_dir):
     deltas = spark.read.parquet(f"{sf}/counter_deltas.parquet")
     cutoff = deltas.approxQuantile("batch_id", [0.5], 0.0)[0]
     old = deltas.where(f"batch_id <= {cutoff}")
-    coverage = old.groupBy("run_id").agg({"batch_id": "max"}).withColumnRenamed("max(batch_id)", "last_batch_id")
-    write_snapshot(spark, tmp_dir + "/snap", counters.increment_counters(old), coverage)
+    write_snapshot(spark, tmp_dir + "/snap", counters.increment_counters(old), latest_attempts(old))
     snap, cov = read_snapshot(spark, tmp_dir + "/snap")
     combined = totals_with_snapshot(snap, cov, deltas)
     assert _totals(combined) == _totals(counters.increment_counters(deltas))
@@ -150,3 +149,40 @@ def test_upsert_into_existing_cells(spark):
     puts = spark.createDataFrame([("r", "f", "a", "stale", 3), ("r", "f", "c", "new", 1), ("r", "f", "c", "new", 1)], cols)
     got = {r.qualifier: (r.value, r.version) for r in cells.upsert_cells(puts, existing).collect()}
     assert got == {"a": ("old", 5), "b": ("keep", 1), "c": ("new", 1)}
+
+
+def test_store_survives_half_written_batches_and_rewrites(spark, tmp_dir):
+    # Made-up increments. A roll-up falls between the writes of a batch's two counters, then both are rewritten.
+    cols = "day string, host string, course_id int, click_count bigint"
+    store = CounterStore(spark, tmp_dir)
+    key = "20240105", None, 101
+    store.write_batch("course", "run", 0, spark.createDataFrame([(*key, 3), ("20240106", None, 101, 2)], cols), attempt=1)
+    store.rollup()
+    store.write_batch("referrer", "run", 0, spark.createDataFrame([("20240105", "a.example", 101, 1)], cols))
+    expected = {("course", *key): 3, ("course", "20240106", None, 101): 2, ("referrer", "20240105", "a.example", 101): 1}
+    assert _totals(store.totals()) == expected
+    # A rewrite with fewer days replaces the covered write; an older attempt that comes late changes nothing.
+    store.write_batch("course", "run", 0, spark.createDataFrame([(*key, 4)], cols), attempt=2)
+    store.write_batch("course", "run", 0, spark.createDataFrame([(*key, 9)], cols), attempt=0)
+    expected = {("course", *key): 4, ("referrer", "20240105", "a.example", 101): 1}
+    assert _totals(store.totals()) == expected
+    store.rollup()
+    assert _totals(store.totals()) == expected
+
+
+def test_totals_as_of_reads_naive_times_as_utc(spark, monkeypatch):
+    import time
+    from datetime import datetime
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        deltas = spark.sql(
+            "SELECT 'r' run_id, 0L batch_id, 'course' counter, 0 attempt, '20240105' day, CAST(NULL AS STRING) host, "
+            "1 course_id, 1L click_count, TIMESTAMP '2024-01-05 14:00:00' written_at"
+        )
+        assert counters.counter_totals_as_of(deltas, datetime(2024, 1, 5, 12)).count() == 0
+        assert counters.counter_totals_as_of(deltas, datetime(2024, 1, 5, 15)).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -181,3 +181,16 @@ def test_heaviest_client_is_flagged(spark, sf):
     top = out.orderBy(F.desc("requests"), "ip").first()
     assert top.crawler is True
     assert out.where("crawler").count() < 0.5 * out.count()
+
+
+def test_no_crawlers_among_equal_clients_or_none(spark):
+    # Made-up clicks: twenty clients that behave alike.
+    clicks = spark.range(20 * 8).selectExpr(
+        "concat('10.0.0.', id % 20) ip", "timestamp '2026-03-02 08:00:00' + make_interval(0, 0, 0, 0, int(id div 20)) ts",
+        "int(1 + id div 20) course_id", "200 status_code", "'-' referer",
+    )
+    from clickflow.operators.clusters import client_traffic_clusters
+
+    found = client_traffic_clusters(clicks)
+    assert found.count() == 20 and found.where("crawler").count() == 0
+    assert client_traffic_clusters(clicks.limit(0)).count() == 0

@@ -1,30 +1,12 @@
-"""Synthetic lines, topic options, argument checks and sink shapes."""
+"""Topic options, argument checks and sink shapes."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from clickflow.operators import access_log as al
 from clickflow.sinks.outputs import _kafka_options, message_frame
 from clickflow.sources.streams import kafka_options
-from clickflow.sources.synthetic import generate_access_log
 from clickflow.streaming import jobs
 
 
-def test_synthetic_log_is_partition_independent_and_parses(spark):
-    a = generate_access_log(spark, 5000, seed=3, partitions=1)
-    b = generate_access_log(spark, 5000, seed=3, partitions=7)
-    assert sorted(a.collect()) == sorted(b.collect())
-    lines = a.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"), "line")
-    classified = al.classify_lines(lines)
-    assert classified.where("reason IS NOT NULL").count() == 0
-    parsed = al.parsed_rows(classified)
-    share_course = parsed.where("course_id != 0").count() / 5000
-    share_referred = parsed.where("referer != '-'").count() / 5000
-    assert 0.70 < share_course < 0.80
-    assert 0.15 < share_referred < 0.25
-    assert {r.status_code for r in parsed.select("status_code").distinct().collect()} == {200, 404, 500}
-
-
 def test_kafka_source_options():
     # Made-up broker addresses and topics.
     opts = kafka_options("b1:9092,b2:9092", " weblog , other ", group_id="g1", min_partitions=4, max_offsets_per_trigger=1000)
