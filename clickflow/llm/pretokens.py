@@ -15,7 +15,7 @@ _CACHED_CHARS = 40
 class PieceCache(dict):
     """Encoded pieces by their text; forgets everything once it holds ``size`` of them."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str = "", size: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], prefix: str = "", size: int = 150_000):
         super().__init__()
         self._encode, self._prefix, self._size = encode, prefix, size
 
