@@ -43,7 +43,7 @@ def character_ratios(samples: DataFrame) -> list[float]:
     """log2 P(next | character) under the random model less that under the ordinary one.
 
     ``samples`` holds ``value`` and a boolean ``random``. The result has an entry for each
-    pair of characters; unseen pairs count as seen once.
+    pair of characters.
     """
     size = len(_ALPHABET)
     pairs = samples.where(F.char_length("value") > 1).select(
@@ -56,19 +56,24 @@ def character_ratios(samples: DataFrame) -> list[float]:
         ).alias("pair"),
     )
     counts = pairs.groupBy("random", "pair").count().where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$"))
-    seen = {True: [1.0] * size * size, False: [1.0] * size * size}
     index = {c: i for i, c in enumerate(_ALPHABET)}
+    seen = {True: [[0.0] * size for _ in index], False: [[0.0] * size for _ in index]}
     rows = counts.collect()  # at most two per pair of characters
     for row in rows:
         first, second = row["pair"]
-        seen[row["random"]][index[first] * size + index[second]] += row["count"]
+        seen[row["random"]][index[first]][index[second]] = float(row["count"])
     if {row["random"] for row in rows} != {True, False}:
         return [0.0] * size * size
-    totals = {kind: [sum(n[i : i + size]) for i in range(0, size * size, size)] for kind, n in seen.items()}
+    random, ordinary = (_next_probabilities(seen[kind]) for kind in (True, False))
+    return [math.log2(r / o) for r, o in zip(random, ordinary, strict=True)]
+
+
+def _next_probabilities(counts: list[list[float]], weight: float = 5.0) -> list[float]:
+    """P(next | character); rare characters lean on how common the next one is overall."""
+    overall = [sum(column) + 0.5 for column in zip(*counts, strict=True)]
+    share = [n / sum(overall) for n in overall]
     return [
-        math.log2(seen[True][i] / totals[True][i // size])
-        - math.log2(seen[False][i] / totals[False][i // size])
-        for i in range(size * size)
+        (n + weight * share[i]) / (sum(row) + weight) for row in counts for i, n in enumerate(row)
     ]
 
 
