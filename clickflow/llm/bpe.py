@@ -13,7 +13,8 @@ import base64
 import heapq
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+#: Pieces of text whose ids a worker remembers, of each kind; they take about 250 bytes each.
+CACHED_PIECES = 400_000
+
 
 def read_vocabulary(path: str) -> list[bytes]:
     """Vocabulary entries in the order of their ranks, which must run from 0 without gaps."""
@@ -90,27 +94,30 @@ class PerfectHash:
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a piece: always joins the neighbouring parts whose union has the lowest rank."""
     size = len(piece)
-    ends = list(range(1, size + 1))  # of the part that begins at each byte; 0: joined
-    before = list(range(-1, size - 1))
+    ends = list(range(1, size + 1))  # of the part that begins at each byte
+    before = list(range(-1, size - 1))  # where the part before it begins
     rank_of, push, pop = ranks.get, heapq.heappush, heapq.heappop
-    heap = [
-        (rank, left, left + 1, left + 2)
-        for left in range(size - 1)
-        if (rank := rank_of(piece[left : left + 2])) is not None
-    ]
+    # Rank of each part joined with the next one; a heap entry is outdated if it differs.
+    joined = [rank_of(piece[left : left + 2], -1) for left in range(size - 1)] + [-1]
+    heap = [rank * size + left for left, rank in enumerate(joined) if rank >= 0]
     heapq.heapify(heap)
     while heap:
-        _, left, middle, end = pop(heap)
-        if ends[left] != middle or ends[middle] != end:
-            continue  # one of the two parts has changed since
-        ends[left], ends[middle] = end, 0
+        rank, left = divmod(pop(heap), size)
+        if joined[left] != rank:
+            continue
+        middle = ends[left]
+        end = ends[left] = ends[middle]
+        joined[middle] = joined[left] = -1
         if end < size:
             before[end] = left
-            after = ends[end]
-            if (rank := rank_of(piece[left:after])) is not None:
-                push(heap, (rank, left, end, after))
-        if (other := before[left]) >= 0 and (rank := rank_of(piece[other:end])) is not None:
-            push(heap, (rank, other, left, end))
+            rank = joined[left] = rank_of(piece[left : ends[end]], -1)
+            if rank >= 0:
+                push(heap, rank * size + left)
+        other = before[left]
+        if other >= 0:
+            rank = joined[other] = rank_of(piece[other:end], -1)
+            if rank >= 0:
+                push(heap, rank * size + other)
     ids, at = [], 0
     while at < size:
         ids.append(ranks[piece[at : ends[at]]])
@@ -129,16 +136,17 @@ def encode_texts(
         whole_tokens, tokens = vocabulary.value
         find, matches = whole_tokens.find, regex.compile(SPLIT_PATTERN).findall
         ranks = {token: rank for rank, token in enumerate(tokens)}
+        merged = lru_cache(CACHED_PIECES)(lambda token: merge_bytes(token, ranks))
 
         def pack(piece: str) -> bytes:
             ids = []
             for match in matches(piece):
                 token = match.encode()
                 whole = find(token)
-                ids += [whole] if whole >= 0 else merge_bytes(token, ranks)
+                ids += [whole] if whole >= 0 else merged(token)
             return array("i", ids).tobytes()
 
-        encoder = CachedEncoder(pack)
+        encoder = CachedEncoder(pack, CACHED_PIECES)
         for batch in batches:
             packed = [encoder(text) for text in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, packed)]) // 4

@@ -15,7 +15,7 @@ _CACHED_CHARS = 40
 class PieceCache(dict):
     """Encoded pieces by their text; forgets everything once it holds ``size`` of them."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str = "", size: int = 150_000):
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, size: int):
         super().__init__()
         self._encode, self._prefix, self._size = encode, prefix, size
 
@@ -37,9 +37,9 @@ class CachedEncoder:
     ids as packed bytes.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._plain = PieceCache(encode)
-        self._spaced = PieceCache(encode, " ")
+    def __init__(self, encode: Callable[[str], bytes], cached: int = 150_000):
+        self._plain = PieceCache(encode, "", cached)
+        self._spaced = PieceCache(encode, " ", cached)
 
     def __call__(self, text: str) -> bytes:
         if _SPACE_AFTER_SPACE.search(text):

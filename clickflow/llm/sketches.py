@@ -81,9 +81,12 @@ def merged(one: Column, other: Column, k: int = 128) -> Column:
 
 def resemblance(one: Column, other: Column, k: int = 128) -> Column:
     """Share of shingles, of those in either text, that are in both (0 to 1)."""
-    both = merged(one, other, k)
-    common = F.filter(F.array_intersect(one, other), lambda h: h <= F.element_at(both, -1))
-    return F.when(F.size(both) == 0, 1.0).otherwise(F.size(common) / F.size(both))
+    def share(both: Column) -> Column:
+        common = F.filter(F.array_intersect(one, other), lambda h: h <= F.element_at(both, -1))
+        return F.when(F.size(both) == 0, 1.0).otherwise(F.size(common) / F.size(both))
+
+    # The merged fingerprint goes in as an element, so it is built once and not per hash.
+    return F.element_at(F.transform(F.array(merged(one, other, k)), share), 1)
 
 
 def distinct_shingles(fingerprint: Column, k: int = 128) -> Column:
