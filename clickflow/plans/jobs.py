@@ -34,6 +34,15 @@ def click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.click_stats_totals(spark, root)
 
 
+def click_stats_job_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the click statistics job could not parse, with the run and batch that read them."""
+    root = scratch_path(spark, "click_stats_job_rejects")
+    run_to_end(jobs.start_click_stats(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
+    return jobs.read_rejects(spark, root).select(
+        "run_id", "batch_id", "topic", "partition", "offset", "line", "reason"
+    )
+
+
 def running_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Daily course counter accumulated across streaming batches, late rows included."""
     root = scratch_path(spark, "running_daily_course_clicks")

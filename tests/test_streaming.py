@@ -272,3 +272,13 @@ def test_running_word_count_resumes_after_restart(spark, tmp_dir):
         run_to_end(jobs.start_running_word_count(spark.readStream.schema(schema).parquet(folder), root, mode=mode, trigger=ONCE))
         got = {r.word: r["count"] for r in jobs.running_word_totals(spark, root, mode).collect()}
         assert got == {"a": 2, "b": 2, "it's": 1}
+
+
+def test_rejects_of_the_job_equal_those_of_the_table(spark, sf):
+    from clickflow.plans import access, jobs as plans
+
+    stored = plans.click_stats_job_rejects(spark, sf)
+    assert stored.where("run_id IS NULL OR batch_id IS NULL").count() == 0
+    rows = stored.drop("run_id", "batch_id")
+    expected = access.access_log_rejects(spark, sf).select(rows.columns)
+    assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
