@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.bpe import SPLIT_PATTERN, read_vocabulary
 from clickflow.llm.common import map_texts, stored, text_or_empty
-from clickflow.llm.pretokens import CachedEncoder
 
 #: Share of padding above which the emptiest packs are cut up to fill the others.
 MAX_PADDING = 0.01
@@ -46,12 +45,11 @@ def token_ids(docs: DataFrame, rank_file: str, end_id: int, size: int, id_col: s
         ids_of = tiktoken.Encoding(
             "documents", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}
         ).encode_ordinary
-        encoder = CachedEncoder(lambda piece: array("I", ids_of(piece)).tobytes())
         task, seen, full = TaskContext.get().partitionId(), Counter(), 0
         for batch in batches:
             ids, nth, before = [], [], []
             for text in batch.column(1).to_pylist():
-                ids.append(encoder(text) + end)
+                ids.append(array("I", ids_of(text)).tobytes() + end)
                 n_full, rest = divmod(len(ids[-1]) // 4, size)
                 nth.append(seen[rest])
                 before.append(full)
