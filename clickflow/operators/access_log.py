@@ -7,7 +7,7 @@ together they always account for every input row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import (
@@ -39,46 +39,47 @@ def message_values(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     return messages.select(*keep, decode_utf8(F.col("value")).alias("line"))
 
 
-def _materialize(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
-    """Evaluate ``columns`` once per row, as a barrier later filters cannot be pushed through.
+def _computed_once(df: DataFrame, keep: list[str], *columns: str) -> DataFrame:
+    """``df`` with ``columns`` behind a barrier that later filters cannot be pushed through.
 
     Catalyst pushes a filter below a projection by copying the projected
     expressions into it, which would run the whole parse twice. Emitting the
-    row through a one-element ``inline`` (a generator) keeps a single evaluation.
+    columns through a one-element ``inline`` (a generator) keeps a single evaluation.
     """
-    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
-    return df.select(*keep, F.inline(packed))
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse a ``line`` column; add the click columns and ``reason`` (NULL when well-formed)."""
+    """Parse a ``line`` column; add the click columns and ``reason`` (NULL when well-formed).
+
+    Each step reads columns of the one before, so nothing is split, matched or
+    parsed twice; ``line`` stays outside the barrier and is dropped where unused.
+    """
     keep = COORDS if keep is None else keep
-    fields = lines.select(*keep, "line", log_fields(F.col("line")).alias("_fields"))
     f = F.col("_fields")
-    path = request_path(F.get(f, 2))
-    cid = course_id(path)
-    ts = parse_log_time(F.get(f, 1))
-    status = parse_status(F.get(f, 3))
-    reason = (
-        F.when(F.col("line").isNull() | (F.size(f) < 5), F.lit("fields"))
-        .when(path.isNull(), F.lit("request"))
-        .when(cid.isNull(), F.lit("course_id"))
-        .when(ts.isNull(), F.lit("time"))
-        .when(status.isNull(), F.lit("status"))
+    parsed = (
+        lines.select(*keep, "line", log_fields(F.col("line")).alias("_fields"))
+        .select(
+            *keep,
+            "line",
+            (F.col("line").isNotNull() & (F.size(f) >= 5)).alias("_complete"),
+            F.get(f, 0).alias("ip"),
+            parse_log_time(F.get(f, 1)).alias("ts"),
+            request_path(F.get(f, 2)).alias("_path"),
+            parse_status(F.get(f, 3)).alias("status_code"),
+            F.get(f, 4).alias("referer"),
+        )
+        .withColumn("course_id", course_id(F.col("_path")))
     )
-    return _materialize(
-        fields,
-        keep,
-        {
-            "line": F.col("line"),
-            "ip": F.get(f, 0),
-            "ts": ts,
-            "course_id": cid,
-            "status_code": status,
-            "referer": F.get(f, 4),
-            "reason": reason,
-        },
+    reason = (
+        F.when(~F.col("_complete"), F.lit("fields"))
+        .when(F.col("_path").isNull(), F.lit("request"))
+        .when(F.col("course_id").isNull(), F.lit("course_id"))
+        .when(F.col("ts").isNull(), F.lit("time"))
+        .when(F.col("status_code").isNull(), F.lit("status"))
     )
+    once = _computed_once(parsed, [*keep, "line"], "_complete", "_path", *CLICK_COLUMNS)
+    return once.select(*keep, "line", *CLICK_COLUMNS, reason.alias("reason"))
 
 
 def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -114,10 +115,8 @@ def course_clicks(clicks: DataFrame) -> DataFrame:
 
 def referred_clicks(course_rows: DataFrame) -> DataFrame:
     """Course clicks projected to (host, course, time), keeping those with a referrer host."""
-    return (
-        course_rows.select(*COORDS, referrer_host(F.col("referer")).alias("host"), "course_id", "ts")
-        .where(F.col("host").isNotNull())
-    )
+    hosts = course_rows.select(*COORDS, referrer_host(F.col("referer")).alias("host"), "course_id", "ts")
+    return _computed_once(hosts, COORDS, "host", "course_id", "ts").where(F.col("host").isNotNull())
 
 
 def click_time_keys(clicks: DataFrame) -> DataFrame:
@@ -142,19 +141,12 @@ def referrer_hosts(clicks: DataFrame) -> DataFrame:
 
 def request_course_ids(messages: DataFrame) -> DataFrame:
     """Each distinct request field of lines with at least five fields, with its path and course id."""
-    fields = (
-        message_values(messages)
-        .where(F.col("line").isNotNull())
-        .select(log_fields(F.col("line")).alias("_f"))
-        .where(F.size("_f") >= 5)
-    )
+    split = message_values(messages, []).select(log_fields(F.col("line")).alias("_f"))
+    requests = split.select(F.get("_f", 2).alias("request"), F.size("_f").alias("_size"))
+    fields = _computed_once(requests, [], "request", "_size").where(F.col("_size") >= 5)
     return (
-        fields.groupBy(F.get("_f", 2).alias("request"))
+        fields.groupBy("request")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .select(
-            "request",
-            request_path(F.col("request")).alias("path"),
-            course_id(request_path(F.col("request"))).alias("course_id"),
-            "lines",
-        )
+        .withColumn("path", request_path(F.col("request")))
+        .select("request", "path", course_id(F.col("path")).alias("course_id"), "lines")
     )

@@ -87,47 +87,64 @@ def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUC
     """Counts of consecutive (from_course, to_course) pairs per client and day.
 
     Rows are ordered by ts, topic, partition, offset within (client, day, hour
-    bucket). Identical repeated rows sit next to each other: they are first
-    collapsed to one row with a count (map-side), which gives n - 1 self pairs
-    and acts as one row towards its neighbours, so copies never pile up in one
-    task. The first and last course of each bucket, ordered per (client, day),
-    give the pairs that cross bucket edges; both come from the same windowed
-    rows, so the log is shuffled once more only in collapsed form.
+    bucket); the clicks are shuffled once, on those three. Identical repeated rows
+    sit next to each other: they are first collapsed to one row with a count, which
+    gives n - 1 self pairs and acts as one row towards its neighbours.
+
+    Each row then emits its pairs and, at the edge of a bucket, the bucket's first or
+    last course. Pairs are summed before they are shuffled. The edges, at most one row
+    per bucket, are ordered per (client, day) and give the pairs that cross buckets.
     """
     order = ["ts", "topic", "partition", "offset"]
-    collapsed = course_rows.groupBy("ip", *order, "course_id").agg(F.count(F.lit(1)).alias("n"))
-    rows = collapsed.select(
-        "ip", day_key(F.col("ts")).alias("day"), _bucket(F.col("ts"), bucket_seconds).alias("bucket"), *order, "course_id", "n"
-    )
-    w = Window.partitionBy("ip", "day", "bucket").orderBy(*order)
-    windowed = rows.select(
+    bucket = ["ip", "day", "bucket"]
+    rows = course_rows.select(
         "ip",
-        "day",
-        "bucket",
+        day_key(F.col("ts")).alias("day"),
+        _bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+        *order,
         "course_id",
-        "n",
-        F.lag("course_id").over(w).alias("from_course"),
-        F.lead("course_id").over(w).alias("_next"),
-    )
-    inner = windowed.where(F.col("from_course").isNotNull()).select(
-        "from_course", F.col("course_id").alias("to_course"), F.lit(1).cast("bigint").alias("n")
-    )
-    copies = windowed.where(F.col("n") > 1).select(
-        F.col("course_id").alias("from_course"), F.col("course_id").alias("to_course"), (F.col("n") - 1).alias("n")
+    ).repartition(*bucket)
+    collapsed = rows.groupBy(*bucket, *order, "course_id").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*bucket).orderBy(*order)
+    course = F.col("course_id")
+    around = collapsed.withColumn("_prev", F.lag(course).over(w)).withColumn("_next", F.lead(course).over(w))
+    is_first, is_last = F.col("_prev").isNull(), F.col("_next").isNull()
+
+    def emitted(**values):
+        """A pair (without client and time) or an edge (without pair); the rest is NULL."""
+        kinds = collapsed.schema
+        types = {name: kinds[name].dataType for name in bucket}
+        types |= dict.fromkeys(["from_course", "to_course", "first_course", "last_course"], kinds["course_id"].dataType)
+        types["n"] = kinds["n"].dataType
+        return F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()])
+
+    pair = F.when(~is_first, emitted(from_course=F.col("_prev"), to_course=course, n=F.lit(1)))
+    copies = F.when(F.col("n") > 1, emitted(from_course=course, to_course=course, n=F.col("n") - 1))
+    edge = F.when(
+        is_first | is_last,
+        emitted(
+            **{name: F.col(name) for name in bucket},
+            first_course=F.when(is_first, course),
+            last_course=F.when(is_last, course),
+            n=F.lit(0),
+        ),
     )
-    ends = windowed.where(F.col("from_course").isNull() | F.col("_next").isNull()).groupBy("ip", "day", "bucket").agg(
-        F.max(F.when(F.col("from_course").isNull(), F.col("course_id"))).alias("first_course"),
-        F.max(F.when(F.col("_next").isNull(), F.col("course_id"))).alias("last_course"),
+    summed = (
+        around.select(F.inline(F.array_compact(F.array(pair, copies, edge))))
+        .groupBy(*bucket, "from_course", "to_course")
+        .agg(F.max("first_course").alias("first_course"), F.max("last_course").alias("last_course"), F.sum("n").alias("n"))
     )
-    wb = Window.partitionBy("ip", "day").orderBy("bucket")
-    across = ends.select(
-        F.lag("last_course").over(wb).alias("from_course"),
-        F.col("first_course").alias("to_course"),
-        F.lit(1).cast("bigint").alias("n"),
-    ).where(F.col("from_course").isNotNull())
+    # A pair is alone in its window; the edges of one client and day share one.
+    timeline = Window.partitionBy("ip", "day", "from_course", "to_course").orderBy("bucket")
+    is_edge = F.col("to_course").isNull()
     return (
-        inner.unionByName(copies)
-        .unionByName(across)
+        summed.withColumn("_last_before", F.lag("last_course").over(timeline))
+        .select(
+            F.when(is_edge, F.col("_last_before")).otherwise(F.col("from_course")).alias("from_course"),
+            F.when(is_edge, F.col("first_course")).otherwise(F.col("to_course")).alias("to_course"),
+            F.when(is_edge, F.lit(1)).otherwise(F.col("n")).alias("n"),
+        )
+        .where(F.col("from_course").isNotNull())
         .groupBy("from_course", "to_course")
         .agg(F.sum("n").cast("bigint").alias("transitions"))
     )

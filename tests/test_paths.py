@@ -194,3 +194,10 @@ def test_no_crawlers_among_equal_clients_or_none(spark):
     found = client_traffic_clusters(clicks)
     assert found.count() == 20 and found.where("crawler").count() == 0
     assert client_traffic_clusters(clicks.limit(0)).count() == 0
+
+
+def test_log_is_scanned_and_parsed_once(spark, sf):
+    """Neither filters nor the pairs across buckets make Spark read or take apart a line again."""
+    plan = access.course_transition_counts(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    for step in ("Relation [", "split(regexp_replace(", "split(rtrim(", "regexp_extract(", "gettimestamp("):
+        assert plan.count(step) == 1, step
