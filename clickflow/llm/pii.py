@@ -86,18 +86,22 @@ def find_entities(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def revealing_terms(found: DataFrame) -> DataFrame:
     """The terms that disclose an entity, as (term), from the result of ``find_entities``."""
-    places = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("span"))
-    before = F.greatest(F.col("span.start") - _NEAR, F.lit(0))
-    context = F.concat_ws(
-        " ",
-        F.regexp_replace(F.substring("text", before + 1, F.col("span.start") - before), r"^\S+", ""),
-        F.regexp_replace(F.substring("text", F.col("span.end") + 1, F.lit(_NEAR)), r"\S+$", ""),
-    )
-    value = F.substring("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))
-    near = places.select(
-        F.xxhash64(F.lower(value)).alias("entity"),
-        F.xxhash64(context).alias("context"),
-        F.array_distinct(matches(context, _TERM)).alias("terms"),
+
+    def place(span: Column) -> Column:
+        before = F.greatest(span["start"] - _NEAR, F.lit(0))
+        context = F.concat_ws(
+            " ",
+            F.regexp_replace(F.substring("text", before + 1, span["start"] - before), r"^\S+", ""),
+            F.regexp_replace(F.substring("text", span["end"] + 1, F.lit(_NEAR)), r"\S+$", ""),
+        )
+        value = F.substring("text", span["start"] + 1, span["end"] - span["start"])
+        return F.struct(value.alias("value"), context.alias("context"))
+
+    # Cut out before the spans become rows, so that no row carries the whole text.
+    near = found.select(F.inline(F.transform("entities", place))).select(
+        F.xxhash64(F.lower("value")).alias("entity"),
+        F.xxhash64("context").alias("context"),
+        F.array_distinct(matches(F.col("context"), _TERM)).alias("terms"),
     )
     near = stored(near.distinct(), "contexts")
     together = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
