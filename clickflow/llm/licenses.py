@@ -1,5 +1,6 @@
 """License notices in texts, found by MinHash over windows and verified exactly.
 
+Templates are short notices, the headers that licenses recommend for files, and full texts.
 A text's words form shingles; overlapping windows of them are compared with each template
 by MinHash. Windows are as long as the template needs, and there are enough bands of one
 hash for a window that holds a template to meet it with the probability ``CERTAINTY``. A
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
 }
+#: Full texts and recommended headers, in a file each that is named for the license.
+_TEXTS = Path(__file__).parent / "license_texts"
 CERTAINTY = 0.999
 _PART_BYTES = 1 << 20
 
@@ -45,6 +49,14 @@ _SMALL[65:91] += 32
 _IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)]) & (np.arange(256) != 0)
 
 
+def license_templates() -> dict[str, list[str]]:
+    """The templates of each license: short notice, header and full text, where it has them."""
+    templates = {name: [notice] for name, notice in NOTICES.items()}
+    for path in sorted(_TEXTS.glob("*/*.txt")):
+        templates.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    return templates
+
+
 def word_shingles(
     data: np.ndarray, size: int, texts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -183,10 +195,10 @@ def find_notices(
 
     ``start`` and ``end`` are byte offsets in the text's UTF-8 form. ``notices`` maps names
     to a template or several, which must have ``shingle`` words at least; without it,
-    they are ``NOTICES``.
+    they are those of ``license_templates``.
     """
     templates = []
-    for name, texts in sorted((NOTICES if notices is None else notices).items()):
+    for name, texts in sorted((license_templates() if notices is None else notices).items()):
         for text in [texts] if isinstance(texts, str) else texts:
             data = np.frombuffer(text.encode(), np.uint8)
             shingles = word_shingles(data, shingle, np.array([0, len(data)]))[0]
