@@ -1,7 +1,7 @@
 """Personal data in texts, and terms that give away whom a text is about.
 
 Addresses and numbers are found by pattern. They are the protected entities: words that
-stand near the same entity in several different contexts, and seldom without it, reveal it
+stand in several different texts with the same entity, and seldom without it, reveal it
 as well as the entity itself does. Such terms are found from co-occurrence counts over the
 whole corpus and generalised wherever they occur. Everything runs on built-in functions.
 
@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from clickflow.llm.common import row_key, stored, text_or_empty
 from clickflow.llm.spans import SPAN, matches, no_spans, replaced, spans_of
 
-#: Contexts in which a term must stand near an entity, none equal to another.
+#: Texts in which a term must stand with an entity, none equal to another.
 LEAST_CONTEXTS = 3
 #: Least probability of the entity, given the term; and least bits that the term adds.
 LEAST_SHARE, LEAST_BITS = 0.5, 3.0
-#: Characters on either side of an entity that are its context.
-_NEAR = 60
 
-_TERM = r"(?<![\p{L}])[\p{L}]{4,40}(?![\p{L}])"
+_TERM = r"[\p{L}]++"
 
 
 def _digits(match: Column) -> Column:
@@ -87,36 +85,41 @@ def find_entities(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """The terms that disclose an entity, as (term), from the result of ``find_entities``."""
 
-    def place(span: Column) -> Column:
-        before = F.greatest(span["start"] - _NEAR, F.lit(0))
-        context = F.concat_ws(
-            " ",
-            F.regexp_replace(F.substring("text", before + 1, span["start"] - before), r"^\S+", ""),
-            F.regexp_replace(F.substring("text", span["end"] + 1, F.lit(_NEAR)), r"\S+$", ""),
-        )
-        value = F.substring("text", span["start"] + 1, span["end"] - span["start"])
-        return F.struct(value.alias("value"), context.alias("context"))
-
-    # Cut out before the spans become rows, so that no row carries the whole text.
-    near = found.select(F.inline(F.transform("entities", place))).select(
-        F.xxhash64(F.lower("value")).alias("entity"),
-        F.xxhash64("context").alias("context"),
-        F.array_distinct(matches(F.col("context"), _TERM)).alias("terms"),
+    def value(span: Column) -> Column:
+        return F.xxhash64(F.lower(F.substring("text", span["start"] + 1, span["end"] - span["start"])))
+
+    def terms_of(text: Column) -> Column:
+        return F.array_distinct(matches(text, _TERM))
+
+    text_hash = F.xxhash64("text").alias("text_hash")
+    # Words within an address don't count as standing with it.
+    outside = replaced(F.col("text"), F.col("entities"), lambda kind: F.lit(" "))
+    holding = found.where(F.size("entities") > 0).select(
+        text_hash,
+        F.array_distinct(F.transform("entities", value)).alias("values"),
+        terms_of(outside).alias("terms"),
     )
-    near = stored(near.distinct(), "contexts")
-    together = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
-    entities = near.groupBy("entity").agg((F.count("*") / near.count()).alias("prior"))
-    together = stored(together.join(entities, "entity"), "entity-terms")
-
-    terms = together.select("term").distinct()
-    texts = found.select("text", F.xxhash64("text").alias("text_hash"))
-    uses = texts.select("text_hash", F.explode(F.array_distinct(matches(F.col("text"), _TERM))).alias("term"))
-    uses = uses.join(stored(terms, "terms"), "term", "left_semi").distinct()
-    uses = uses.groupBy("term").agg(F.count("*").alias("uses"))
-    share = F.least(F.lit(1.0), F.col("together") / F.col("uses"))
-    bits = F.log2(share / F.col("prior"))
-    telling = together.join(uses, "term").where((share >= LEAST_SHARE) & (bits >= LEAST_BITS))
+    holding = stored(holding.dropDuplicates(["text_hash"]), "texts-with-entities")
+
+    # An entity in fewer texts can't have a term that stands with it in enough of them.
+    entities = holding.select(F.explode("values").alias("entity")).groupBy("entity")
+    entities = entities.agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS)
+    entities = stored(entities, "entities")
+    together = holding.select("terms", F.explode("values").alias("entity")).join(entities, "entity")
+    together = together.select("entity", "texts", F.explode("terms").alias("term"))
+    together = together.groupBy("entity", "texts", "term").agg(F.count("*").alias("together"))
+    together = together.where(F.col("together") >= LEAST_CONTEXTS)
+    among = holding.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("among"))
+    # Texts without entities can only lower a term's share.
+    together = together.join(among, "term").where(F.col("together") >= LEAST_SHARE * F.col("among"))
+    together = stored(together, "entity-terms")
+
+    others = found.where(F.size("entities") == 0).select(text_hash, F.explode(terms_of(F.col("text"))).alias("term"))
+    others = others.join(together.select("term").distinct(), "term", "left_semi").distinct()
+    others = others.groupBy("term").agg(F.count("*").alias("others"))
+    share = F.col("together") / (F.col("among") + F.coalesce("others", F.lit(0)))
+    bits = F.log2(share * found.select(text_hash).distinct().count() / F.col("texts"))
+    telling = together.join(others, "term", "left").where((share >= LEAST_SHARE) & (bits >= LEAST_BITS))
     return telling.select("term").distinct()
 
 
