@@ -31,8 +31,9 @@ KNOWN = {
     "access": (r"AKIA[A-Z0-9]+", lambda m: F.char_length(m) >= 16),
     "hex": (r"[0-9a-f]{32,}", lambda m: F.lit(True)),
 }
-#: Strings that the models judge.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the models judge. From 12 characters on, no ordinary word that the models
+#: weren't trained on passes for random; of shorter ones, some in capitals do.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
 #: Mean log-likelihood ratio per character, in bits, from which a string counts as random.
 LEAST_RATIO = 1.0
 
