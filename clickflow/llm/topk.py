@@ -106,10 +106,13 @@ def top_k(
         df = df.select(F.col(id_col).cast("long").alias("id"), quantised(vector, scale).alias("cells"))
         return df.where("id is not null and cells is not null")
 
-    row_blocks = _blocks(cells(rows), ROWS).withColumn("shard", F.monotonically_increasing_id())
-    query_blocks = _blocks(cells(queries), QUERIES).select(
-        "width", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")
-    )
+    # Written before tiles are formed, as tiles go to Python a few at a time, but rows by blocks.
+    with batches_of(rows.sparkSession, ROWS):
+        row_blocks = _blocks(cells(rows), ROWS).withColumn("shard", F.monotonically_increasing_id())
+        row_blocks = stored(row_blocks, "row-blocks")
+        query_blocks = stored(_blocks(cells(queries), QUERIES), "query-blocks").select(
+            "width", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")
+        )
     # Queries are few beside the rows, so a copy for each lane costs little.
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     row_blocks = row_blocks.withColumn("lane", F.pmod(F.xxhash64("shard"), F.lit(LANES)).cast("int"))
