@@ -1,16 +1,16 @@
 """Removal of passages that occur more than once anywhere in a corpus.
 
 A byte goes if a string of ``threshold`` bytes that covers it starts at another place too.
-Suffixes are sorted by their first ``threshold`` bytes only, radix by radix, and groups of
-one drop out after each pass; groups left after the last pass are the repeated strings.
+Strings of that length are grouped by 64-bit hashes, not sorted; groups of one drop out after
+each step, and groups left after the last are the repeated strings.
 
-The most significant digit is the string's anchor: the gram with the smallest hash in it.
-Neighbouring suffixes mostly share their anchor, so the first passes sort runs of suffixes
+The first hash is that of the string's anchor: the gram with the smallest hash in it.
+Neighbouring strings mostly share their anchor, so the first steps group runs of strings
 instead of single ones:
 
 1. by anchor: runs whose anchor occurs once hold nothing repeated;
 2. by all bytes that the run's strings cover: equal runs are repeated as a whole;
-3. what is left, single suffixes by all their ``threshold`` bytes.
+3. what is left, single strings by all their ``threshold`` bytes.
 
 Defined cases: a null text is the empty text; a repeated row is a repeated text; rows with
 equal id and text get equal results; an empty table gives an empty table; other columns
