@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import (
     bpe,
+    decontamination,
     licenses,
     packing,
     pii,
@@ -129,3 +130,17 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = licenses.find_notices(read_documents(spark, sf_dir).select("doc_id", "text"))
     notice = F.explode("notices").alias("notice")
     return found.select("doc_id", notice).select("doc_id", "notice.*")
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document stand in runs of ten that a benchmark item has, too."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.find_items(read_documents(spark, sf_dir).select("doc_id", "text"), items)
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        decontamination.words_covered(F.col("places")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("places") > 0).alias("contaminated"),
+    )
