@@ -18,6 +18,7 @@ from clickflow.llm import (
     secrets,
     simhash,
     topk,
+    whitening,
 )
 from clickflow.llm.common import read_documents
 from clickflow.llm.spans import count_of, listed
@@ -144,3 +145,9 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("places") > 0).alias("contaminated"),
     )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector along the four directions in which vectors vary most, with variance 1 in each."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return whitening.whitened_components(vectors, "embedding", "vec_id").withColumnRenamed("id", "vec_id")
