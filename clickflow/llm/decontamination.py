@@ -22,24 +22,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import row_key, stored, text_or_empty
+from clickflow.llm.common import row_key, stored, text_or_empty, words_of
 
 #: Words of a window and of the shingles in it.
 WINDOW, SHINGLE = 10, 5
 #: Windows that executors get at once; they take about 150 bytes each.
 WINDOWS_AT_ONCE = 200_000
 
-_LARGE, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: ASCII characters other than digits and small letters.
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def words_of(text: Column) -> Column:
-    """Runs of digits, letters and characters beyond ASCII; of capitals, only A to Z count as small."""
-    ascii_only = F.char_length(text) == F.octet_length(text)
-    small = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _LARGE, _SMALL))
-    return F.array_remove(F.split(small, _BETWEEN_WORDS), "")
-
 
 def _shingles(words: str, sizes: list[int]) -> Column:
     """Hashes of the shingles of each size that begin at ``at``; null where words are missing."""

@@ -14,6 +14,7 @@ from clickflow.llm import (
     packing,
     pii,
     quality,
+    ranking,
     repeats,
     secrets,
     simhash,
@@ -151,3 +152,10 @@ def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector along the four directions in which vectors vary most, with variance 1 in each."""
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     return whitening.whitened_components(vectors, "embedding", "vec_id").withColumnRenamed("id", "vec_id")
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of common terms."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = ranking.rank_documents(read_documents(spark, sf_dir), items)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
