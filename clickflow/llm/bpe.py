@@ -10,11 +10,11 @@ encoded one by one; an empty table gives an empty table; other columns are kept.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.common import map_texts, text_or_empty
-from clickflow.llm.pretokens import CachedEncoder
+from clickflow.llm.pretokens import CachedEncoder, exact_pattern
 
-#: Contractions, words, numbers and other runs with the space before them, then white space.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-
-#: Pieces of text whose ids a worker remembers, of each kind; they take about 250 bytes each.
-CACHED_PIECES = 400_000
+#: Pieces of text whose ids a worker remembers; they take about 250 bytes each.
+CACHED_PIECES = 900_000
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -125,28 +120,39 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+#: The last vocabulary's encoder, by the vocabulary's digest: a worker's later tasks use it again.
+_encoders: dict[str, CachedEncoder] = {}
+
+
+def _encoder(name: str, whole_tokens: PerfectHash, tokens: list[bytes], pattern: str) -> CachedEncoder:
+    if name in _encoders:
+        return _encoders[name]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+
+    def pack(piece: str) -> bytes:
+        token = piece.encode()
+        whole = whole_tokens.find(token)
+        return array("i", [whole] if whole >= 0 else merge_bytes(token, ranks)).tobytes()
+
+    _encoders.clear()
+    _encoders[name] = CachedEncoder(pack, regex.compile(pattern).findall, CACHED_PIECES)
+    return _encoders[name]
+
+
 def encode_texts(
-    docs: DataFrame, rank_file: str, text_col: str = "text", out: str = "ids"
+    docs: DataFrame, rank_file: str, text_col: str = "text", out: str = "ids", decoded: str | None = None
 ) -> DataFrame:
-    """``docs`` with each text's token ids as an array column ``out`` (last)."""
-    tokens = read_vocabulary(rank_file)
+    """``docs`` with each text's token ids as an array column ``out`` (last).
+
+    With ``decoded``, a column of that name follows: the bytes that the ids stand for.
+    """
+    tokens, pattern = read_vocabulary(rank_file), exact_pattern()
+    name = hashlib.sha256(b"".join(base64.b64encode(token) + b"\n" for token in tokens)).hexdigest()
     vocabulary = docs.sparkSession.sparkContext.broadcast((PerfectHash(tokens), tokens))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole_tokens, tokens = vocabulary.value
-        find, matches = whole_tokens.find, regex.compile(SPLIT_PATTERN).findall
-        ranks = {token: rank for rank, token in enumerate(tokens)}
-        merged = lru_cache(CACHED_PIECES)(lambda token: merge_bytes(token, ranks))
-
-        def pack(piece: str) -> bytes:
-            ids = []
-            for match in matches(piece):
-                token = match.encode()
-                whole = find(token)
-                ids += [whole] if whole >= 0 else merged(token)
-            return array("i", ids).tobytes()
-
-        encoder = CachedEncoder(pack, CACHED_PIECES)
+        encoder = _encoder(name, whole_tokens, tokens, pattern)
         for batch in batches:
             packed = [encoder(text) for text in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
@@ -154,9 +160,18 @@ def encode_texts(
                 pa.array(offsets, pa.int32()),
                 pa.array(np.frombuffer(b"".join(packed), dtype="<i4")),
             )
-            yield pa.record_batch([batch.column(0), ids], names=["row", "result"])
+            columns = {"row": batch.column(0), out: ids}
+            if decoded:
+                columns[decoded] = _bytes_of(ids, tokens)
+            yield pa.record_batch(columns)
+
+    return _with_columns(docs, text_or_empty(text_col), encode, {out: "array<int>"} | ({decoded: "binary"} if decoded else {}))
+
 
-    return _with_column(docs, text_or_empty(text_col), encode, out, "array<int>")
+def _bytes_of(lists: pa.ListArray, tokens: list[bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    token = tokens.__getitem__
+    return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) for ids in lists], pa.binary())
 
 
 def decode_ids(
@@ -166,23 +181,24 @@ def decode_ids(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.value.__getitem__
         for batch in batches:
-            texts = []
-            for ids in batch.column(1):
-                texts.append(b"".join(map(token, ids.values.to_numpy().tolist())))
-            yield pa.record_batch(
-                [batch.column(0), pa.array(texts, pa.binary())], names=["row", "result"]
-            )
+            yield pa.record_batch({"row": batch.column(0), out: _bytes_of(batch.column(1), vocabulary.value)})
 
     ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
-    return _with_column(docs, ids, decode, out, "binary")
+    return _with_columns(docs, ids, decode, {out: "binary"})
 
 
-def _with_column(docs: DataFrame, argument, function, out: str, kind: str) -> DataFrame:
-    """``function`` gets (row, argument) and returns (row, result); other columns pass through."""
-    kept = [name for name in docs.columns if name != out]
+def _with_columns(docs: DataFrame, argument, function, kinds: dict[str, str]) -> DataFrame:
+    """``function`` gets (row, argument) and returns row and the new columns; others pass through."""
+    kept = [name for name in docs.columns if name not in kinds]
     rows = docs.select(F.struct(*kept).alias("row"), argument.alias("argument"))
     row_type = rows.schema["row"].dataType.simpleString()
-    result = map_texts(rows, function, f"row {row_type}, result {kind}")
-    return result.select("row.*", F.col("result").alias(out))
+    results = {f"result_{i}": kind for i, kind in enumerate(kinds.values())}
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            yield batch.rename_columns(["row", *results])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"row": row_type, **results}.items())
+    result = map_texts(rows, renamed, schema)
+    return result.select("row.*", *[F.col(name).alias(out) for name, out in zip(results, kinds, strict=True)])

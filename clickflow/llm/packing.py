@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.bpe import SPLIT_PATTERN, read_vocabulary
+from clickflow.llm.bpe import read_vocabulary
 from clickflow.llm.common import map_texts, stored, text_or_empty
+from clickflow.llm.pretokens import SPLIT_PATTERN
 
 #: Share of padding above which the emptiest packs are cut up to fill the others.
 MAX_PADDING = 0.01

@@ -60,16 +60,13 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the text they decode to."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode_texts(read_documents(spark, sf_dir).select("doc_id", "text"), ranks)
-    digests = encoded.select(
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, _tokenizer("byte_bpe_multi_50k.tiktoken"), decoded="decoded")
+    return encoded.select(
         "doc_id",
-        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-    )
-    return bpe.decode_ids(digests, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
