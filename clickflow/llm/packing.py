@@ -12,6 +12,7 @@ rows are packed one by one; an empty table gives no pieces; other columns are ig
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -30,6 +31,26 @@ from clickflow.llm.pretokens import SPLIT_PATTERN
 MAX_PADDING = 0.01
 
 
+#: White space in runs so long that tiktoken's pattern search gives up on them.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def _ids_of(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """A text's ids as unsigned 32-bit numbers.
+
+    A run of white space is one piece, up to its last character where something follows:
+    that one can begin the next piece. So long runs are encoded apart, without a search.
+    """
+    ids, at = array("I"), 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.extend(encoding.encode_ordinary(text[at : run.start()]))
+        ids.extend(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    ids.extend(encoding.encode_ordinary(text[at:]))
+    return ids.tobytes()
+
+
 def token_ids(docs: DataFrame, rank_file: str, end_id: int, size: int, id_col: str) -> DataFrame:
     """Each document's ids, and its place among those of its task.
 
@@ -43,14 +64,14 @@ def token_ids(docs: DataFrame, rank_file: str, end_id: int, size: int, id_col: s
     end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = tiktoken.Encoding(
+        encoding = tiktoken.Encoding(
             "documents", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}
-        ).encode_ordinary
+        )
         task, seen, full = TaskContext.get().partitionId(), Counter(), 0
         for batch in batches:
             ids, nth, before = [], [], []
             for text in batch.column(1).to_pylist():
-                ids.append(array("I", ids_of(text)).tobytes() + end)
+                ids.append(_ids_of(encoding, text) + end)
                 n_full, rest = divmod(len(ids[-1]) // 4, size)
                 nth.append(seen[rest])
                 before.append(full)
