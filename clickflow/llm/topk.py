@@ -116,7 +116,8 @@ def top_k(
     # Queries are few beside the rows, so a copy for each lane costs little.
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     row_blocks = row_blocks.withColumn("lane", F.pmod(F.xxhash64("shard"), F.lit(LANES)).cast("int"))
-    tiles = row_blocks.join(query_blocks.withColumn("lane", lanes), ["width", "lane"])
+    # Merged, as Spark would judge the queries' size before they are copied, and broadcast them.
+    tiles = row_blocks.join(query_blocks.withColumn("lane", lanes).hint("merge"), ["width", "lane"])
     tiles = tiles.select("query_ids", "query_matrix", "ids", "matrix", "shard")
     with batches_of(rows.sparkSession, 4):  # a tile takes a few MB
         best = stored(
