@@ -71,9 +71,10 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     for n in range(1, half + 1):
         masks += [sum(1 << bit for bit in bits) for bits in combinations(range(64), n)]
     masks = F.array(*[F.lit(m - (1 << 64) if m >= 1 << 63 else m).cast("long") for m in masks])
-    variants = prints.select("fingerprint").distinct().select(
-        "fingerprint", F.explode(masks).alias("mask")
-    )
+    # Each fingerprint becomes dozens of rows, so they are spread before that, narrow as they are.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("fingerprint").distinct().repartition(tasks)
+    variants = spread.select("fingerprint", F.explode(masks).alias("mask"))
     variants = variants.select(
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint"
     )
