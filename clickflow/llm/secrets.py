@@ -138,13 +138,17 @@ def _where_any(found: str, spans: Column) -> Column:
 
 
 def sample_strings(docs: DataFrame, text_col: str = "text", rows: int = 2000) -> DataFrame:
-    """Labelled samples for ``character_ratios`` from up to ``rows`` texts.
+    """Labelled samples for ``character_ratios`` from up to ``rows`` different texts.
 
     The texts' words and numbers of 8 to 19 characters are ordinary; digests of the texts, in hex and
-    in base64, are random. Texts are chosen by a hash.
+    in base64, are random. Texts are chosen by a hash: each task passes on those below a limit
+    that about twice as many meet as are needed.
     """
     text = text_or_empty(text_col)
-    chosen = docs.select(text.alias("text"), F.xxhash64(text).alias("hash")).orderBy("hash").limit(rows)
+    limit = 2**63 * min(1.0, 2 * rows / max(1, docs.count())) - 1
+    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("hash"))
+    low = texts.where(F.col("hash").bitwiseAND(F.lit(2**63 - 1)) <= F.lit(int(min(limit, 2**63 - 1))))
+    chosen = low.dropDuplicates(["hash"]).orderBy("hash").limit(rows)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9_-]{8,19})(?![A-Za-z0-9+/_=-])"), 1)
     digest = F.sha2(F.col("text").cast("binary"), 256)
     ordinary = chosen.select(F.explode(words).alias("value"), F.lit(False).alias("random"))
