@@ -25,6 +25,7 @@ from clickflow.sinks import append_jdbc, preview
 from clickflow.sources.streams import read_kafka
 from clickflow.streaming.batches import fan_out, query_id, run_per_batch
 from clickflow.streaming.counter_store import CounterStore
+from clickflow.streaming.intervals import OpenIntervals, run_per_interval
 
 MAIN_INTERVAL = "60 seconds"
 # Messages per batch at most, so that a first start does not read a topic's whole retention at once.
@@ -148,6 +149,7 @@ def start_running_daily_clicks(
     checkpoint: str | None = None,
     trigger: dict | None = None,
     deduplicate: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Accumulate one daily counter (``course`` or ``referrer``) across batches.
 
@@ -155,7 +157,8 @@ def start_running_daily_clicks(
     its own day however old it is (no watermark, no eviction). With
     ``deduplicate``, a (topic, partition, offset) counts once however often it
     is delivered: the stream keeps every seen message id in its state store
-    (RocksDB is advisable for large topics), across restarts.
+    (RocksDB is advisable for large topics), across restarts. ``state_partitions`` fixes in
+    how many parts, when the job first starts.
     """
     spark = messages.sparkSession
     checkpoint = checkpoint or f"{root}/checkpoint"
@@ -172,7 +175,13 @@ def start_running_daily_clicks(
             daily = clicks.daily_referrer_clicks(al.referred_clicks(rows))
         store.write_batch(counter, run_id(), batch_id, daily)
 
-    return run_per_batch(messages, process, checkpoint, trigger or {"processingTime": MAIN_INTERVAL})
+    return run_per_batch(
+        messages,
+        process,
+        checkpoint,
+        trigger or {"processingTime": MAIN_INTERVAL},
+        state_partitions=state_partitions if deduplicate else None,
+    )
 
 
 def running_daily_totals(spark: SparkSession, root: str, counter: str = "course") -> DataFrame:
@@ -254,28 +263,31 @@ def start_word_count(
     preview_rows: int = 10,
     count_col: str = "count",
     keep_preview: bool = False,
+    complete: bool | None = None,
 ) -> StreamingQuery:
-    """Per-batch word counts: counts restart every ``interval`` of landing time.
+    """Word counts per batch: counts restart every ``interval`` of landing time.
 
-    Each micro-batch is labelled by the ``interval`` its rows landed in, which
-    is the batch a ``trigger`` of that interval gives them. Up to
-    ``preview_rows`` rows of every batch are printed; with ``keep_preview``
-    the printed rows are also stored under ``preview/``.
+    An interval's rows may come in several micro-batches; its counts are printed and stored
+    once, when a later interval has begun. Up to ``preview_rows`` rows of every interval are
+    printed; with ``keep_preview`` the printed rows are also stored under ``preview/``.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        counts = words.word_count_per_batch(batch, time_col, interval, line_col, count_col)
-
+    def hand_on(counts: DataFrame, number: int) -> None:
         def show(c: DataFrame) -> None:
             sample = words.sample_per_batch(c, preview_rows).persist()
-            preview(sample, None, f"Batch: {batch_id}")
+            preview(sample, None, f"Batch: {number}")
             if keep_preview:
-                _write_batch_dir(sample, f"{root}/preview", batch_id)
+                _write_batch_dir(sample, f"{root}/preview", number)
             sample.unpersist()
 
-        fan_out(counts, show, lambda c: _write_batch_dir(c, f"{root}/counts", batch_id))
+        fan_out(counts, show, lambda c: _write_batch_dir(c, f"{root}/counts", number))
 
-    return run_per_batch(lines, process, f"{root}/checkpoint", trigger or {"processingTime": interval})
+    def count(batch: DataFrame) -> DataFrame:
+        return words.word_count_per_batch(batch, time_col, interval, line_col, count_col)
+
+    intervals = OpenIntervals(lines.sparkSession, f"{root}/open", count_col, hand_on)
+    trigger = trigger or {"processingTime": interval}
+    return run_per_interval(lines, count, intervals, f"{root}/checkpoint", trigger, complete)
 
 
 def previewed_rows(spark: SparkSession, root: str, count_col: str = "count") -> DataFrame:
@@ -293,19 +305,32 @@ def word_counts_by_batch(spark: SparkSession, root: str, count_col: str = "count
 
 
 def start_record_count(
-    rows: DataFrame, root: str, time_col: str, interval: str = EXAMPLE_INTERVAL, trigger: dict | None = None
+    rows: DataFrame,
+    root: str,
+    time_col: str,
+    interval: str = EXAMPLE_INTERVAL,
+    trigger: dict | None = None,
+    complete: bool | None = None,
 ) -> StreamingQuery:
-    """Rows per batch, printed and stored."""
+    """Rows per ``interval`` of their time, printed and stored once the interval is over."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        counts = words.record_count_per_batch(batch, time_col, interval)
+    def hand_on(counts: DataFrame, number: int) -> None:
         fan_out(
             counts,
-            lambda c: preview(c, None, f"Batch: {batch_id}"),
-            lambda c: _write_batch_dir(c, f"{root}/counts", batch_id),
+            lambda c: preview(c, None, f"Batch: {number}"),
+            lambda c: _write_batch_dir(c, f"{root}/counts", number),
         )
 
-    return run_per_batch(rows, process, f"{root}/checkpoint", trigger or {"processingTime": interval})
+    intervals = OpenIntervals(rows.sparkSession, f"{root}/open", "records", hand_on)
+    trigger = trigger or {"processingTime": interval}
+    return run_per_interval(
+        rows,
+        lambda batch: words.record_count_per_batch(batch, time_col, interval),
+        intervals,
+        f"{root}/checkpoint",
+        trigger,
+        complete,
+    )
 
 
 def record_counts_by_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -321,25 +346,32 @@ def start_append_word_count(
     interval: str = EXAMPLE_INTERVAL,
     trigger: dict | None = None,
     preview_rows: int = 10,
+    complete: bool | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's (word, wordcount, batch_start, batch_id) rows to an append-only sink.
+    """Hand each interval's (word, wordcount, batch_start, batch_id) rows to an append-only sink.
 
-    Rows are appended, never merged, so a word appears once per batch it occurs
-    in. Delivery is at least once: a batch replayed after a failure is appended
-    again, and its ``batch_id`` column makes that visible.
+    Rows are appended, never merged: one per word and interval, once the interval is over,
+    however many micro-batches its lines came in. Lines that land after that give rows of
+    their own. Delivery is at least once: what a batch replayed after a failure appends
+    again has the same ``batch_id``.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        counts = words.word_count_per_batch(batch, time_col, interval, count_col="wordcount").withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
+    def hand_on(counts: DataFrame, number: int) -> None:
         fan_out(
-            counts.select("word", "wordcount", "batch_start", "batch_id"),
-            lambda c: preview(words.sample_per_batch(c, preview_rows), None, f"Batch: {batch_id}"),
+            counts.select("word", "wordcount", "batch_start", F.lit(number).cast("bigint").alias("batch_id")),
+            lambda c: preview(words.sample_per_batch(c, preview_rows), None, f"Batch: {number}"),
             append,
         )
 
-    return run_per_batch(lines, process, checkpoint, trigger or {"processingTime": interval})
+    intervals = OpenIntervals(lines.sparkSession, f"{checkpoint}-open", "wordcount", hand_on)
+    return run_per_interval(
+        lines,
+        lambda batch: words.word_count_per_batch(batch, time_col, interval, count_col="wordcount"),
+        intervals,
+        checkpoint,
+        trigger or {"processingTime": interval},
+        complete,
+    )
 
 
 def start_jdbc_word_count(
@@ -395,13 +427,19 @@ def start_sql_word_count(
 
 
 def start_running_word_count(
-    lines: DataFrame, root: str, mode: str = "complete", trigger: dict | None = None, preview_rows: int = 10
+    lines: DataFrame,
+    root: str,
+    mode: str = "complete",
+    trigger: dict | None = None,
+    preview_rows: int = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count per word since the start, kept in the checkpointed state store.
 
     ``mode="complete"`` emits every word each batch (the table is replaced);
     ``mode="update"`` emits only the words whose count changed (rows are
-    appended per batch, the latest one per word wins).
+    appended per batch, the latest one per word wins). ``state_partitions`` fixes in how many
+    parts the counts are kept, when the job first starts.
     """
     counts = words.words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -419,7 +457,9 @@ def start_running_word_count(
                 lambda c: _write_batch_dir(c, f"{root}/updates", batch_id),
             )
 
-    return run_per_batch(counts, process, f"{root}/checkpoint", trigger, output_mode=mode)
+    return run_per_batch(
+        counts, process, f"{root}/checkpoint", trigger, output_mode=mode, state_partitions=state_partitions
+    )
 
 
 def running_word_totals(spark: SparkSession, root: str, mode: str = "complete") -> DataFrame:
