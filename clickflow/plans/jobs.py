@@ -162,6 +162,6 @@ def counter_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Roll all deltas into a snapshot, then read totals back through snapshot + newer batches."""
     deltas = read_table(spark, folder, "counter_deltas")
     path = scratch_path(spark, "counter_rollup")
-    write_snapshot(spark, path, counters.increment_counters(deltas), latest_attempts(deltas))
+    write_snapshot(spark, path, counters.held_totals(deltas), latest_attempts(deltas))
     snap_totals, snap_coverage = read_snapshot(spark, path)
     return totals_with_snapshot(snap_totals, snap_coverage, deltas)

@@ -70,11 +70,8 @@ def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[
         def counters(c: DataFrame) -> None:
             per_host = clicks_per_host(al.course_clicks(al.parsed_rows(c)))
             course, referrer = daily_counters(per_host)
-            fan_out(
-                per_host,
-                lambda _: store.write_batch("course", run, batch_id, course.withColumn("host", F.lit(None).cast("string"))),
-                lambda _: store.write_batch("referrer", run, batch_id, referrer),
-            )
+            course = course.withColumn("host", F.lit(None).cast("string"))
+            fan_out(per_host, lambda _: store.write_counters({"course": course, "referrer": referrer}, run, batch_id))
 
         fan_out(classified, rejects, counters)
 

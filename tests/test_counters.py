@@ -186,3 +186,81 @@ def test_totals_as_of_reads_naive_times_as_utc(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+COLS = "day string, host string, course_id int, click_count bigint"
+
+
+def test_removal_of_what_a_rollup_covers(spark, tmp_dir):
+    # Made-up increments of five batches, two counters each.
+    store = CounterStore(spark, tmp_dir)
+
+    def write(batch, clicks):
+        rows = {c: spark.createDataFrame([("20240105", h, 101, clicks)], COLS) for c, h in (("course", None), ("referrer", "a.example"))}
+        store.write_counters(rows, "run:1", batch)
+
+    for batch in range(3):
+        write(batch, 1)
+    store.rollup()
+    write(3, 10)
+    expected = {("course", "20240105", None, 101): 13, ("referrer", "20240105", "a.example", 101): 13}
+    write(4, 100)
+    store.rollup()
+    assert store.remove_covered(grace=3600) == 0
+    # Commits and deltas of batches 0 to 3, and the first snapshot; the newest batch may be written again.
+    waiting = CounterStore(spark, tmp_dir).totals()
+    assert store.remove_covered(grace=0) == 9
+    assert {k: v - 100 for k, v in _totals(store.totals()).items()} == expected
+    assert {k: v - 100 for k, v in _totals(waiting).items()} == expected
+    write(4, 200)
+    assert {k: v - 200 for k, v in _totals(store.totals()).items()} == expected
+    store.rollup()
+    assert {k: v - 200 for k, v in _totals(CounterStore(spark, tmp_dir).totals()).items()} == expected
+    assert CounterStore(spark, tmp_dir).remove_covered(grace=0) == 0
+
+
+def test_a_reader_finishes_while_covered_deltas_are_removed(spark, tmp_dir, monkeypatch):
+    store = CounterStore(spark, tmp_dir)
+    write = lambda batch: store.write_batch("course", "run", batch, spark.createDataFrame([("20240105", None, 101, 1)], COLS))
+    write(0)
+    store.rollup()
+    monkeypatch.setattr(CounterStore, "_modified", lambda self, path: 0 if "v=0" in path else 10**12)
+    for batch in (1, 2):
+        write(batch)
+    reader = store.totals()
+    store.rollup()
+    # Only the first snapshot is older than the grace period, so what the reader needs stays.
+    assert store.remove_covered() == 2
+    assert _totals(reader) == {("course", "20240105", None, 101): 3} == _totals(store.totals())
+
+
+def test_totals_of_zero_are_kept_until_no_delta_holds_them(spark, tmp_dir):
+    store = CounterStore(spark, tmp_dir)
+    rows = lambda *values: spark.createDataFrame([("20240105", None, c, n) for c, n in values], COLS)
+    store.write_batch("course", "run", 0, rows((1, 0), (2, 5)))
+    store.write_batch("course", "run", 1, rows((3, 4)))
+    assert _totals(store.totals()) == {("course", "20240105", None, c): n for c, n in ((1, 0), (2, 5), (3, 4))}
+    store.rollup()
+    store.write_batch("course", "run", 1, rows((4, 0)))
+    expected = {("course", "20240105", None, c): n for c, n in ((1, 0), (2, 5), (4, 0))}
+    assert _totals(store.totals()) == expected
+    store.rollup()
+    assert _totals(store.totals()) == expected
+
+
+def test_a_few_keys_open_only_the_files_that_can_hold_them(spark, tmp_dir):
+    store = CounterStore(spark, tmp_dir)
+    rows = [(f"202401{d:02d}", None, c, d * c) for d in range(1, 29) for c in range(1, 50)]
+    store.write_batch("course", "run", 0, spark.createDataFrame(rows, COLS))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.rollup()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    store.write_batch("course", "run", 1, spark.createDataFrame([("20240107", None, 3, 1000)], COLS))
+    asked = [(1, "course", "20240107", None, 3), (2, "course", "20240107", "h", 3), (3, "course", "soon", None, 3), (4, "referrer", "20240107", None, 3)]
+    found = store.lookup(spark.createDataFrame(asked, "lookup_id bigint, counter string, day string, host string, course_id int"))
+    assert {r.lookup_id: r.click_count for r in found.collect()} == {1: 1021, 2: 0, 3: 0, 4: 0}
+    files = [f for f in found.inputFiles() if "/totals/" in f]
+    everything = [f for f in store.totals().inputFiles() if "/totals/" in f]
+    assert len(files) <= 2 < len(everything)
