@@ -16,6 +16,7 @@ from clickflow.functions.access import (
     referrer_host,
     request_path,
     row_key,
+    search_phrase,
 )
 from clickflow.functions.text import decode_body, decode_utf8, second_field, tokenize
 
@@ -33,6 +34,7 @@ __all__ = [
     "referrer_host",
     "request_path",
     "row_key",
+    "search_phrase",
     "second_field",
     "tokenize",
 ]

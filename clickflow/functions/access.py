@@ -23,6 +23,9 @@ _COURSE_SEGMENT = r"^/class[^/]*/([+-]?[0-9]+)[.][^./]*(/|\z)"
 # '/'-separated piece, provided a non-empty piece follows it.
 _HOST = r"^[^/]*/([^/]*)/+[^/]"
 
+# A search site's parameter with the phrase, from the start of the query string or after '&'.
+_SEARCH = r"(?:^|&)(?:wd|q|query|p)=([^&]+)"
+
 
 def log_fields(line: Column) -> Column:
     """Split a line on TAB after dropping trailing empty fields (trailing TABs)."""
@@ -87,6 +90,18 @@ def referrer_host(referer: Column) -> Column:
     return F.nullif(F.regexp_extract(F.replace(referer, F.lit("//"), F.lit("/")), _HOST, 1), F.lit(""))
 
 
+def search_phrase(referer: Column) -> Column:
+    """What a referrer's query string says was searched for, NULL when it says nothing.
+
+    That is the first non-empty parameter of a usual name. Its value is decoded: '+' is a
+    space and '%E9' a byte of UTF-8, invalid bytes become U+FFFD. A value with a broken escape
+    stays as it is.
+    """
+    query = F.regexp_extract(referer, r"^[^?]*[?]([^#]*)", 1)
+    value = F.nullif(F.regexp_extract(query, _SEARCH, 1), F.lit(""))
+    return F.when(value.rlike("%(?![0-9A-Fa-f]{2})"), value).otherwise(F.try_url_decode(value))
+
+
 def host_family(host: Column) -> Column:
     """A referrer host folded for grouping: lower case, without user info or port."""
     without_user = F.regexp_replace(F.lower(host), r"^[^@]*@", "")

@@ -49,9 +49,11 @@ def _computed_once(df: DataFrame, keep: list[str], *columns: str) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, keep: list[str] | None = None, with_path: bool = False) -> DataFrame:
     """Parse a ``line`` column; add the click columns and ``reason`` (NULL when well-formed).
 
+    ``with_path`` adds the requested ``path``.
+
     Each step reads columns of the one before, so nothing is split, matched or
     parsed twice; ``line`` stays outside the barrier and is dropped where unused.
     """
@@ -79,7 +81,8 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
         .when(F.col("status_code").isNull(), F.lit("status"))
     )
     once = _computed_once(parsed, [*keep, "line"], "_complete", "_path", *CLICK_COLUMNS)
-    return once.select(*keep, "line", *CLICK_COLUMNS, reason.alias("reason"))
+    path = [F.col("_path").alias("path")] if with_path else []
+    return once.select(*keep, "line", *CLICK_COLUMNS, *path, reason.alias("reason"))
 
 
 def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -103,6 +106,12 @@ def parse_access_log(messages: DataFrame) -> DataFrame:
     return parsed_rows(classify_messages(messages))
 
 
+def page_views(messages: DataFrame) -> DataFrame:
+    """Typed rows like those of ``parse_access_log``, with their message coordinates and ``path``."""
+    classified = classify_lines(message_values(messages), with_path=True)
+    return classified.where(F.col("reason").isNull()).select(*COORDS, *CLICK_COLUMNS, "path")
+
+
 def access_log_rejects(messages: DataFrame) -> DataFrame:
     """Every message that gives no parsed row, with its line and the first rule it breaks."""
     return rejected_rows(classify_messages(messages))

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions import day_key, host_family, referrer_host
-
-
+from clickflow.functions import day_key, host_family, referrer_host, search_phrase
 
 
 def _count(name: str = "click_count"):
@@ -30,6 +28,12 @@ def daily_referrer_clicks(referred: DataFrame) -> DataFrame:
     return referred.groupBy(day_key(F.col("ts")).alias("day"), "host", "course_id").agg(_count())
 
 
+def daily_phrase_clicks(course_rows: DataFrame) -> DataFrame:
+    """Clicks per event day, search phrase and course; clicks without a phrase don't count."""
+    day, phrase = day_key(F.col("ts")).alias("day"), search_phrase(F.col("referer")).alias("phrase")
+    return course_rows.groupBy(day, phrase, "course_id").agg(_count()).where(F.col("phrase").isNotNull())
+
+
 def counter_rows(course_daily: DataFrame, referrer_daily: DataFrame) -> DataFrame:
     """Both daily counters in one table: (counter, day, host, course_id, click_count)."""
     return course_daily.select(

@@ -1,4 +1,4 @@
-"""Per-client click paths: sessions and course-to-course transitions.
+"""Per-client click paths: sessions, what brought them, and course-to-course transitions.
 
 Both need rows in time order per client, and one client may send a large
 share of all traffic. Ordering a whole client in one task would not scale, so
@@ -9,10 +9,10 @@ ordered per client, then stitches the buckets back together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions import day_key
+from clickflow.functions import day_key, referrer_host
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -21,27 +21,20 @@ def _bucket(ts, seconds: int):
     return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("bigint")
 
 
-def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Sessions per client: a new session starts after more than ``gap_seconds`` of inactivity.
-
-    Output: ip, session_start, session_end, events (rows, repeats included),
-    courses (distinct non-zero course ids). Sessions may cross midnight.
+def _in_sessions(
+    rows: DataFrame, keys: list[str], measures: dict[str, Column], used: Column, gap_seconds: int, bucket_seconds: int
+) -> DataFrame:
+    """``rows`` (ip, ts, ...) summed up per session and ``keys``: ip, session_start, last_ts and ``measures``.
 
-    Rows are first collapsed to (client, second, course) with a map-side
-    partial count: log times have one-second resolution, so an hour bucket of
-    one client then holds at most 3,600 x courses rows however hot the client
-    or however many copies of a line arrive. Collapsed rows are ordered only
-    within (client, bucket); a small per-bucket summary, ordered per client,
-    tells which session is still open when a bucket begins. Both branches read
-    the same shuffled rows.
+    A session can give several rows, one per time bucket that it touches. Rows are ordered
+    only within (client, bucket); a small per-bucket summary, ordered per client, tells which
+    session is still open when a bucket begins. Both branches read the same shuffled rows, if
+    ``used``, a condition that is always true, mentions each measure.
     """
     gap_us = F.lit(gap_seconds * 1_000_000)
     us = F.unix_micros
-    collapsed = clicks.groupBy(
-        "ip", "ts", F.when(F.col("course_id") != 0, F.col("course_id")).alias("course")
-    ).agg(F.count(F.lit(1)).alias("n"))
     # Stating the join keys' non-null filter here keeps both branches' shuffles identical, so Spark reuses one.
-    rows = collapsed.withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)).where(
+    rows = rows.withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)).where(
         F.col("ip").isNotNull() & F.col("bucket").isNotNull()
     )
     w = Window.partitionBy("ip", "bucket").orderBy("ts")
@@ -51,14 +44,14 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     marked = rows.withColumn(
         "_inner", F.when(prev.isNotNull() & (us(F.col("ts")) - us(prev) > gap_us), F.col("ts"))
     ).withColumn("_open", F.max("_inner").over(w))
-    local = marked.groupBy("ip", "bucket", "_open", "course").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("events")
+    local = marked.groupBy("ip", "bucket", "_open", *keys).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *[m.alias(name) for name, m in measures.items()]
     )
 
-    # ``events`` is always positive; reading it here keeps this branch's input identical to the
-    # main branch's (otherwise pruned away), so both read one shuffle of the collapsed rows.
+    # Reading the measures here keeps this branch's input identical to the main branch's
+    # (otherwise pruned away), so both read one shuffle of the rows.
     per_bucket = local.groupBy("ip", "bucket").agg(
-        F.min(F.when(F.col("events") > 0, F.col("first_ts"))).alias("first_ts"),
+        F.min(F.when(used, F.col("first_ts"))).alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.max("_open").alias("last_inner"),
     )
@@ -72,10 +65,27 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     entering = stitched.select(
         "ip", "bucket", F.when(F.col("_first_opens"), F.col("first_ts")).otherwise(carried).alias("_entering")
     )
-
-    sessions = local.join(entering, ["ip", "bucket"]).withColumn(
+    return local.join(entering, ["ip", "bucket"]).withColumn(
         "session_start", F.coalesce(F.col("_open"), F.col("_entering"))
     )
+
+
+def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Sessions per client: a new session starts after more than ``gap_seconds`` of inactivity.
+
+    Output: ip, session_start, session_end, events (rows, repeats included),
+    courses (distinct non-zero course ids). Sessions may cross midnight.
+
+    Rows are first collapsed to (client, second, course) with a map-side
+    partial count: log times have one-second resolution, so an hour bucket of
+    one client then holds at most 3,600 x courses rows however hot the client
+    or however many copies of a line arrive.
+    """
+    collapsed = clicks.groupBy(
+        "ip", "ts", F.when(F.col("course_id") != 0, F.col("course_id")).alias("course")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    measures = {"events": F.sum("n")}
+    sessions = _in_sessions(collapsed, ["course"], measures, F.col("events") > 0, gap_seconds, bucket_seconds)
     return sessions.groupBy("ip", "session_start").agg(
         F.max("last_ts").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),
@@ -83,6 +93,27 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     )
 
 
+def visit_sources(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Visits and their course clicks per day and referrer host, credited to each visit's first row.
+
+    Visits are the sessions of ``visitor_sessions``. The first row is the earliest by ts, topic,
+    partition and offset; its host, if any, and its day stand for the whole visit. Rows are
+    first collapsed to (client, second), which keeps the first one's host.
+    """
+    first = F.struct("topic", "partition", "offset", referrer_host(F.col("referer")).alias("host"))
+    collapsed = clicks.groupBy("ip", "ts").agg(
+        F.min(first).alias("first"), F.count_if(F.col("course_id") != 0).alias("n")
+    )
+    measures = {"clicks": F.sum("n"), "source": F.min(F.struct("ts", "first"))}
+    used = (F.col("clicks") >= 0) & F.col("source.first").isNotNull()
+    visits = _in_sessions(collapsed, [], measures, used, gap_seconds, bucket_seconds)
+    visits = visits.groupBy("ip", "session_start").agg(F.min("source").alias("source"), F.sum("clicks").alias("clicks"))
+    day = day_key(F.col("session_start")).alias("day")
+    return visits.groupBy(day, F.col("source.first.host").alias("host")).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("clicks").cast("bigint").alias("course_clicks")
+    )
+
+
 def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Counts of consecutive (from_course, to_course) pairs per client and day.
 

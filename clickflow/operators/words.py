@@ -70,6 +70,21 @@ def agent_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def event_patterns(events: DataFrame) -> DataFrame:
+    """Event texts with every number as '#': how many events and agents have each, and when."""
+    pattern = F.regexp_replace(decode_body(F.col("body")), "[0-9]+", "#").alias("pattern")
+    # One row per event and text, before distinct ids are counted.
+    seen = events.groupBy(pattern, "agent", "event_id").agg(
+        F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
+    )
+    return seen.groupBy("pattern").agg(
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct("agent").alias("agents"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def landed_file_inventory(text_lines: DataFrame, retry_suffix: str = "-retry.txt") -> DataFrame:
     """One row per landed file: line count, line-number range, landing time, re-landed flag."""
     return text_lines.groupBy("source").agg(

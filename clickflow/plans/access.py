@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import day_key
 from clickflow.operators import access_log as al
-from clickflow.operators import clicks, messages
+from clickflow.operators import audience, clicks, messages
 from clickflow.operators.clusters import client_traffic_clusters as cluster_clients
 from clickflow.operators.forecast import course_click_forecast as forecast_clicks
+from clickflow.operators import paths
 from clickflow.operators.paths import course_transitions, visitor_sessions as sessionize
 from clickflow.operators.rank import course_rank as rank_courses
 from clickflow.sources import read_table
@@ -219,3 +220,33 @@ def referrer_host_families(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour and course: clicks, error responses (status >= 400) and the error rate."""
     return clicks.hourly_error_rates(_course_rows(spark, folder))
+
+
+def visit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and their course clicks per day, credited to the referrer host that brought the visitor."""
+    return paths.visit_sources(_parsed(spark, folder))
+
+
+def related_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """For each course the ten others whose visitors overlap most with its own."""
+    return audience.related_courses(_course_rows(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the visitors who first came on a day return on each later day."""
+    return audience.visitor_retention(_parsed(spark, folder))
+
+
+def course_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per day who go from the course list to a course and on to a learning page."""
+    return audience.course_funnel(al.page_views(_messages(spark, folder)))
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links that lead visitors to missing pages, with how often and when they did."""
+    return audience.broken_links(al.page_views(_messages(spark, folder)))
+
+
+def course_owner_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's course clicks, credited to whoever owned the course at the time of the click."""
+    return audience.course_owner_clicks(_course_rows(spark, folder), read_table(spark, folder, "cell_puts"))

@@ -32,7 +32,7 @@ WITH m AS (
     CASE WHEN regexp_full_match(st, '[+-]?[0-9]+') THEN TRY_CAST(st AS INTEGER) END AS status_code
   FROM q
 )
-SELECT topic, "partition", "offset", "timestamp", line, ip, ts, course_id, status_code, referer,
+SELECT topic, "partition", "offset", "timestamp", line, ip, ts, course_id, status_code, referer, path,
   CASE WHEN line IS NULL OR len(fs) < 5 THEN 'fields'
        WHEN path IS NULL THEN 'request'
        WHEN course_id IS NULL THEN 'course_id'
@@ -221,3 +221,87 @@ SELECT date_trunc('hour', ts) AS hour_start, course_id, CAST(count(*) AS BIGINT)
        count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_rate
 FROM c WHERE reason IS NULL AND course_id <> 0 GROUP BY 1, 2
 """
+
+RELATED_COURSES_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+v AS (SELECT DISTINCT ip, course_id FROM c WHERE reason IS NULL AND course_id <> 0),
+n AS (SELECT course_id, count(*) AS visitors FROM v GROUP BY 1),
+s AS (
+  SELECT a.course_id, b.course_id AS related_id, count(*) AS shared_visitors
+  FROM v a JOIN v b ON a.ip = b.ip AND a.course_id <> b.course_id GROUP BY 1, 2
+), r AS (
+  SELECT s.*, shared_visitors / (x.visitors + y.visitors - shared_visitors) AS similarity
+  FROM s JOIN n x ON x.course_id = s.course_id JOIN n y ON y.course_id = s.related_id
+)
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank,
+  related_id, CAST(shared_visitors AS BIGINT) AS shared_visitors, similarity
+FROM r QUALIFY rank <= 10
+"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+a AS (SELECT DISTINCT ip, CAST(ts AS DATE) AS day FROM c WHERE reason IS NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY ip) AS first FROM a),
+n AS (SELECT first, CAST(day - first AS INTEGER) AS days_later, count(*) AS visitors FROM f GROUP BY 1, 2)
+SELECT strftime(first, '%Y%m%d') AS cohort_day, days_later,
+  CAST(max(visitors) FILTER (WHERE days_later = 0) OVER (PARTITION BY first) AS BIGINT) AS cohort_visitors,
+  CAST(visitors AS BIGINT) AS visitors
+FROM n
+"""
+
+COURSE_FUNNEL_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+o AS (
+  SELECT strftime(ts, '%Y%m%d') AS day, ip, path, course_id,
+    row_number() OVER (PARTITION BY ip, CAST(ts AS DATE) ORDER BY ts, topic, "partition", "offset") AS n
+  FROM c WHERE reason IS NULL
+),
+l AS (SELECT day, ip, min(n) AS n FROM o WHERE string_split(path, '?')[1] = '/course/list' GROUP BY 1, 2),
+k AS (SELECT o.day, o.ip, min(o.n) AS n FROM o JOIN l USING (day, ip) WHERE course_id <> 0 AND o.n > l.n GROUP BY 1, 2),
+e AS (SELECT DISTINCT o.day, o.ip FROM o JOIN k USING (day, ip) WHERE starts_with(path, '/learn/') AND o.n > k.n)
+SELECT day, count(*) AS visitors, count(l.n) AS saw_list, count(k.n) AS then_course, count(e.ip) AS then_learning
+FROM (SELECT DISTINCT day, ip FROM o) v LEFT JOIN l USING (day, ip) LEFT JOIN k USING (day, ip) LEFT JOIN e USING (day, ip)
+GROUP BY day
+"""
+
+# One row per visit: its day, the host of its first row, and its course clicks.
+VISITS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+o AS (
+  SELECT *, ts - lag(ts) OVER w > INTERVAL 30 MINUTE OR lag(ts) OVER w IS NULL AS opens, row_number() OVER w AS n
+  FROM c WHERE reason IS NULL WINDOW w AS (PARTITION BY ip ORDER BY ts, topic, "partition", "offset")
+),
+v AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY ip ORDER BY n) AS visit FROM o)
+SELECT strftime(min(ts), '%Y%m%d') AS day,
+  NULLIF(regexp_extract(replace(arg_min(referer, n), '//', '/'), '^[^/]*/([^/]*)/+[^/]', 1), '') AS host,
+  count(*) FILTER (WHERE course_id <> 0) AS clicks
+FROM v GROUP BY ip, visit
+"""
+
+VISIT_SOURCES_SQL = f"""
+SELECT day, host, CAST(count(*) AS BIGINT) AS visits, CAST(sum(clicks) AS BIGINT) AS course_clicks
+FROM ({VISITS_SQL}) GROUP BY 1, 2
+"""
+
+BROKEN_LINKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+g AS (
+  SELECT path FROM c WHERE reason IS NULL GROUP BY path
+  HAVING arg_max(status_code, (ts, topic, "partition", "offset")) = 404
+)
+SELECT path, referer, CAST(count(*) AS BIGINT) AS hits, min(ts) AS first_hit, max(ts) AS last_hit
+FROM c JOIN g USING (path)
+WHERE reason IS NULL AND status_code = 404 AND referer NOT IN ('-', '') GROUP BY 1, 2
+"""
+
+COURSE_OWNER_CLICKS_SQL = f"""
+WITH c AS ({CLASSIFIED_MESSAGES_SQL}),
+w AS (
+  SELECT row_key, version, max(value) AS owner FROM cell_puts
+  WHERE family = 'meta' AND qualifier = 'owner' GROUP BY 1, 2
+)
+SELECT strftime(ts, '%Y%m%d') AS day, course_id, owner, CAST(count(*) AS BIGINT) AS clicks
+FROM (SELECT ts, course_id, 'course_' || course_id AS row_key, epoch_us(ts) AS version FROM c WHERE reason IS NULL AND course_id <> 0) k
+ASOF LEFT JOIN w ON k.row_key = w.row_key AND k.version >= w.version
+GROUP BY 1, 2, 3
+"""

@@ -27,6 +27,11 @@ def _stream(spark: SparkSession, folder: str, name: str):
     return stream_table(spark, folder, name)
 
 
+def _cores(spark: SparkSession) -> int:
+    """Parts of a replay's state: it is read once, so one per core will do."""
+    return spark.sparkContext.defaultParallelism
+
+
 def click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """The click statistics job run over the message table; returns both counters."""
     root = scratch_path(spark, "click_stats_job")
@@ -58,11 +63,18 @@ def running_daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame
     return jobs.running_daily_totals(spark, root, "referrer")
 
 
+def search_phrase_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily course clicks per search phrase that visitors came from, kept by a streaming job."""
+    root = scratch_path(spark, "search_phrase_clicks_job")
+    run_to_end(jobs.start_search_phrase_clicks(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
+    return jobs.search_phrase_totals(spark, root)
+
+
 def deduplicated_daily_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Daily course counter from a stream that drops redelivered copies of a message."""
     root = scratch_path(spark, "deduplicated_daily_course_clicks")
     messages = _stream(spark, folder, "access_messages")
-    run_to_end(jobs.start_running_daily_clicks(messages, root, "course", trigger=ONCE, deduplicate=True))
+    run_to_end(jobs.start_running_daily_clicks(messages, root, trigger=ONCE, deduplicate=True, state_partitions=_cores(spark)))
     return jobs.running_daily_totals(spark, root, "course")
 
 
@@ -117,7 +129,7 @@ def jdbc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def running_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word since the stream started."""
     root = scratch_path(spark, "running_word_count_job")
-    run_to_end(jobs.start_running_word_count(_stream(spark, folder, "text_lines"), root, trigger=ONCE))
+    run_to_end(jobs.start_running_word_count(_stream(spark, folder, "text_lines"), root, trigger=ONCE, state_partitions=_cores(spark)))
     return jobs.running_word_totals(spark, root)
 
 

@@ -51,3 +51,8 @@ def blocked_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     keyed = blocklist.key_by_field(read_table(spark, folder, "keyed_lines"), keep=["line_id", "arrived_at"])
     flagged = blocklist.flag_blocked(keyed, read_table(spark, folder, "blocked_keys"))
     return blocklist.blocked_line_counts(flagged)
+
+
+def agent_log_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """What the log agents report: event texts that differ only in their numbers, as one pattern."""
+    return words.event_patterns(read_table(spark, folder, "agent_events"))

@@ -61,3 +61,14 @@ WITH k AS ({KEY_BY_FIELD_SQL})
 SELECT line_id, line FROM k
 WHERE key IS NOT NULL AND key NOT IN (SELECT key FROM blocked_keys WHERE key IS NOT NULL)
 """
+
+AGENT_LOG_PATTERNS_SQL = r"""
+WITH t AS (
+  SELECT event_id, agent, landed_at,
+    regexp_replace(coalesce(TRY(decode(body)), CAST(body AS VARCHAR)), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text
+  FROM agent_events
+)
+SELECT regexp_replace(text, '[0-9]+', '#', 'g') AS pattern, count(DISTINCT event_id) AS events,
+  count(DISTINCT agent) AS agents, min(landed_at) AS first_seen, max(landed_at) AS last_seen
+FROM t GROUP BY 1
+"""

@@ -31,6 +31,7 @@ MAIN_INTERVAL = "60 seconds"
 # Messages per batch at most, so that a first start does not read a topic's whole retention at once.
 MAX_OFFSETS = 50_000_000
 EXAMPLE_INTERVAL = "5 seconds"
+PHRASE_KEY = {"day": "STRING", "phrase": "STRING", "course_id": "INT"}
 
 
 def _write_batch_dir(df: DataFrame, root: str, batch_id: int) -> None:
@@ -188,6 +189,29 @@ def running_daily_totals(spark: SparkSession, root: str, counter: str = "course"
     return totals.select("day", "host", "course_id", "click_count")
 
 
+def start_search_phrase_clicks(
+    messages: DataFrame, root: str, checkpoint: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep daily course clicks per search phrase that the visitor came from.
+
+    Like the daily counters, totals don't depend on how the messages are dealt into batches,
+    nor on restarts and replays.
+    """
+    spark = messages.sparkSession
+    checkpoint = checkpoint or f"{root}/checkpoint"
+    store, run_id = CounterStore(spark, f"{root}/counters", PHRASE_KEY), _RunId(spark, checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        daily = clicks.daily_phrase_clicks(al.course_clicks(al.parse_access_log(batch)))
+        store.write_batch("phrase", run_id(), batch_id, daily)
+
+    return run_per_batch(messages, process, checkpoint, trigger or {"processingTime": MAIN_INTERVAL})
+
+
+def search_phrase_totals(spark: SparkSession, root: str) -> DataFrame:
+    return CounterStore(spark, f"{root}/counters", PHRASE_KEY).totals().drop("counter")
+
+
 # ---------------------------------------------------------------- event-time windows on a stream
 
 

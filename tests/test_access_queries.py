@@ -31,6 +31,12 @@ CASES = [
     (jobs.click_backfill, None),
     (access.referrer_host_families, access_sql.REFERRER_HOST_FAMILIES_SQL),
     (access.hourly_error_rates, access_sql.HOURLY_ERROR_RATES_SQL),
+    (access.related_courses, access_sql.RELATED_COURSES_SQL),
+    (access.visitor_retention, access_sql.VISITOR_RETENTION_SQL),
+    (access.course_funnel, access_sql.COURSE_FUNNEL_SQL),
+    (access.visit_sources, access_sql.VISIT_SOURCES_SQL),
+    (access.broken_links, access_sql.BROKEN_LINKS_SQL),
+    (access.course_owner_clicks, access_sql.COURSE_OWNER_CLICKS_SQL),
 ]
 
 
