@@ -31,15 +31,37 @@ def click_backfill(messages: DataFrame, out: str) -> None:
     with their reason. Each output folder is replaced as a whole, so a rerun
     overwrites instead of adding.
     """
-    # Both counters come from one small per-(day, host, course) table, computed once.
-    per_host = clicks_per_host(al.course_clicks(al.parse_access_log(messages))).persist()
+    both = _clicks_and_rejects(al.classify_messages(messages)).persist()
+    per_host = both.where(F.col("reject").isNull())
     course, referrer = daily_counters(per_host)
     static = {"partitionOverwriteMode": "static"}
     # Adaptive execution splits a large day over several files and keeps a small one in one.
     course.hint("rebalance", "day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
-    referrer.hint("rebalance", "day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
-    per_host.unpersist()
-    al.access_log_rejects(messages).write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
+    referrer = referrer.select("day", "host", "course_id", "click_count").hint("rebalance", "day")
+    referrer.write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("click_count")))
+    rejects = both.where(F.col("reject").isNotNull()).select("reject.*", copies.alias("copy")).drop("copy")
+    rejects.write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
+    both.unpersist()
+
+
+def _clicks_and_rejects(classified: DataFrame) -> DataFrame:
+    """Clicks per (day, host or NULL, course_id), and each ``reject`` with its number of copies.
+
+    One pass over the archive gives both; neither is more than a small part of it.
+    """
+    rejected = F.col("reason").isNotNull()
+    click = ~rejected & (F.col("course_id") != 0)
+    return (
+        classified.where(rejected | click)
+        .groupBy(
+            F.when(click, day_key(F.col("ts"))).alias("day"),
+            F.when(click, referrer_host(F.col("referer"))).alias("host"),
+            F.when(click, F.col("course_id")).alias("course_id"),
+            F.when(rejected, F.struct(*al.COORDS, "line", "reason")).alias("reject"),
+        )
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
 
 
 def read_backfill(spark: SparkSession, out: str) -> DataFrame:

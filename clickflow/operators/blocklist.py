@@ -1,8 +1,8 @@
 """Keying comma-separated lines and filtering them against a blocklist.
 
 Matching is exact: case, surrounding spaces, quotes and the empty string all
-count. The blocklist side is de-duplicated and broadcast only after its size
-has been checked, so the large side is never shuffled for a small list.
+count. The blocklist side is de-duplicated; Spark broadcasts it if it is small, so
+the large side isn't shuffled for a short list.
 """
 
 from __future__ import annotations
@@ -35,6 +35,23 @@ def drop_blocked(keyed: DataFrame, blocked: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull()).join(key_list(blocked), "key", "left_anti")
 
 
+def drop_blocked_since(keyed: DataFrame, blocked: DataFrame, time_col: str = "batch_start") -> DataFrame:
+    """Keyed lines whose key wasn't listed yet at ``time_col``, with the ``list_version`` of then.
+
+    ``blocked`` holds keys with the time ``added_at`` from which each is blocked. The version
+    is the time of the latest addition, NULL before the first.
+    """
+    added = blocked.where(F.col("key").isNotNull())
+    since = added.groupBy("key").agg(F.min("added_at").alias("since"))
+    kept = keyed.where(F.col("key").isNotNull()).join(
+        since, (keyed["key"] == since["key"]) & (since["since"] <= keyed[time_col]), "left_anti"
+    )
+    # One row that holds the few times at which the list changed.
+    times = added.agg(F.collect_set("added_at").alias("times"))
+    version = F.array_max(F.filter("times", lambda time: time <= F.col(time_col)))
+    return kept.join(F.broadcast(times)).withColumn("list_version", version).drop("times")
+
+
 def unkeyed_lines(keyed: DataFrame) -> DataFrame:
     """Lines without a second field; they cannot be matched and go to a rejects output."""
     return keyed.where(F.col("key").isNull()).withColumn("reason", F.lit("fields"))

@@ -8,14 +8,12 @@ folder, waits for it to finish, and returns what the job stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickflow.operators import access_log as al
 from clickflow.operators import backfill, counters, words
 from clickflow.session import scratch_path
 from clickflow.sinks.outputs import message_frame
 from clickflow.sources import read_table, stream_table
-from clickflow.streaming import jobs
+from clickflow.streaming import jobs, topics
 from clickflow.streaming.batches import run_to_end
 from clickflow.streaming.counter_store import latest_attempts, read_snapshot, totals_with_snapshot, write_snapshot
 
@@ -88,17 +86,14 @@ def file_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch word counts of message payloads."""
     root = scratch_path(spark, "kafka_word_count_job")
-    lines = al.message_values(_stream(spark, folder, "access_messages"), keep=["timestamp"]).where(
-        F.col("line").isNotNull()
-    )
-    run_to_end(jobs.start_word_count(lines, root, "timestamp", trigger=ONCE))
+    run_to_end(topics.count_topic_words(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
     return jobs.word_counts_by_batch(spark, root)
 
 
 def kafka_record_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per streaming batch."""
     root = scratch_path(spark, "kafka_record_count_job")
-    run_to_end(jobs.start_record_count(_stream(spark, folder, "access_messages"), root, "timestamp", trigger=ONCE))
+    run_to_end(topics.count_topic_records(_stream(spark, folder, "access_messages"), root, trigger=ONCE))
     return jobs.record_counts_by_batch(spark, root)
 
 
@@ -157,10 +152,17 @@ def blocklist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.blocklist_kept(spark, root)
 
 
+def live_blocklist_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed lines whose key wasn't blocked when they arrived, by a list that grows meanwhile."""
+    root = scratch_path(spark, "live_blocklist_job")
+    lines = _stream(spark, folder, "keyed_lines")
+    run_to_end(jobs.start_live_blocklist_filter(lines, lambda: read_table(spark, folder, "blocked_keys"), root, trigger=ONCE))
+    return jobs.blocklist_kept(spark, root, "line_id BIGINT, line STRING, batch_start TIMESTAMP, list_version TIMESTAMP")
+
+
 def publish_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that would be published: one keyless text value per well-formed line."""
-    classified = al.classify_messages(read_table(spark, folder, "access_messages"))
-    return message_frame(classified.where(F.col("reason").isNull()), "line")
+    return message_frame(topics.clean_lines(read_table(spark, folder, "access_messages")), "line")
 
 
 def click_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -528,6 +528,68 @@ def start_blocklist_filter(
     return run_per_batch(lines, process, f"{root}/checkpoint", trigger)
 
 
+class PinnedLists:
+    """What a changing table held when each micro-batch first read it.
+
+    Each content is stored once below ``root``, and each batch notes which one it used, so a
+    replayed batch gets the same rows again.
+    """
+
+    def __init__(self, read: Callable[[], DataFrame], root: str):
+        self.read, self.root = read, root
+
+    def _written(self, spark: SparkSession, path: str) -> bool:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        now = self.read()
+        spark, used = now.sparkSession, f"{self.root}/used/batch_id={batch_id}"
+        if not self._written(spark, used):
+            rows = F.sum(F.xxhash64(*now.columns).cast("decimal(38,0)")).cast("string")
+            content = now.agg(F.concat_ws("_", F.count(F.lit(1)), rows)).first()[0]
+            if not self._written(spark, f"{self.root}/lists/{content}"):
+                now.write.mode("overwrite").parquet(f"{self.root}/lists/{content}")
+            spark.createDataFrame([(content,)], "value string").coalesce(1).write.mode("overwrite").text(used)
+        content = spark.read.text(used).first()[0]
+        return spark.read.schema(now.schema).parquet(f"{self.root}/lists/{content}")
+
+
+def start_live_blocklist_filter(
+    lines: DataFrame,
+    read_blocked: Callable[[], DataFrame],
+    root: str,
+    time_col: str = "arrived_at",
+    interval: str = EXAMPLE_INTERVAL,
+    trigger: dict | None = None,
+    keep: list[str] | None = None,
+) -> StreamingQuery:
+    """Drop streamed lines whose key is blocked when they arrive, by a list that may grow meanwhile.
+
+    ``read_blocked`` returns the list (key, added_at) as it is now; every micro-batch calls
+    it. A key blocks lines of the intervals that begin once it is listed, so how fast the stream
+    is read changes nothing. Kept lines go to ``kept/``, lines without a key to ``rejects/``.
+    """
+    keep = ["line_id"] if keep is None else keep
+    lists = PinnedLists(lambda: read_blocked().select("key", "added_at"), f"{root}/blocklist")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        blocked = lists.of_batch(batch_id)
+        labelled = batch.withColumn("batch_start", words.batch_label(time_col, interval))
+        keyed = blocklist.key_by_field(labelled, keep=[*keep, "batch_start"])
+
+        def kept(k: DataFrame) -> None:
+            out = blocklist.drop_blocked_since(k, blocked).select(*keep, "line", "batch_start", "list_version")
+            _write_batch_dir(out, f"{root}/kept", batch_id)
+
+        def rejects(k: DataFrame) -> None:
+            _write_batch_dir(blocklist.unkeyed_lines(k).select(*keep, "line", "reason"), f"{root}/rejects", batch_id)
+
+        fan_out(keyed, kept, rejects)
+
+    return run_per_batch(lines, process, f"{root}/checkpoint", trigger or {"processingTime": interval})
+
+
 def blocklist_kept(spark: SparkSession, root: str, schema: str = "line_id BIGINT, line STRING") -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/kept").select(*[c.split()[0] for c in schema.split(", ")])
 
