@@ -13,7 +13,7 @@ from clickflow.operators import backfill, counters, words
 from clickflow.session import scratch_path
 from clickflow.sinks.outputs import message_frame
 from clickflow.sources import read_table, stream_table
-from clickflow.streaming import jobs, topics
+from clickflow.streaming import anonymous, jobs, topics
 from clickflow.streaming.batches import run_to_end
 from clickflow.streaming.counter_store import latest_attempts, read_snapshot, totals_with_snapshot, write_snapshot
 
@@ -160,6 +160,14 @@ def live_blocklist_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.blocklist_kept(spark, root, "line_id BIGINT, line STRING, batch_start TIMESTAMP, list_version TIMESTAMP")
 
 
+def anonymous_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log with a new name for each client and day, and no other personal data."""
+    root = scratch_path(spark, "anonymous_access_log")
+    secrets_root = scratch_path(spark, "anonymous_access_log_secrets")
+    run_to_end(anonymous.start_anonymous_log(_stream(spark, folder, "access_messages"), root, secrets_root, trigger=ONCE))
+    return anonymous.published_rows(spark, root)
+
+
 def publish_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that would be published: one keyless text value per well-formed line."""
     return message_frame(topics.clean_lines(read_table(spark, folder, "access_messages")), "line")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import blocklist, words
+from clickflow.operators import blocklist, contacts, words
 from clickflow.sources import read_table
 
 
@@ -56,3 +56,8 @@ def blocked_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 def agent_log_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """What the log agents report: event texts that differ only in their numbers, as one pattern."""
     return words.event_patterns(read_table(spark, folder, "agent_events"))
+
+
+def revealing_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that disclose a person's address or number because they mostly stand near it."""
+    return contacts.revealing_terms(read_table(spark, folder, "contact_texts"))
