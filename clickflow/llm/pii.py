@@ -130,7 +130,9 @@ def find_personal_data(
 
     Kinds are those of ``KNOWN``, then ``term`` for revealing terms outside of them.
     """
-    found = find_entities(docs, text_col)
+    # Stored, so that the patterns run once over each text, however often it is read.
+    found = stored(find_entities(docs, text_col).select("row", "entities"), "entity-places")
+    found = found.withColumn("text", text_or_empty(f"row.{text_col}"))
     terms = stored(revealing_terms(found), "revealing-terms")
     key = row_key(f"row.{id_col}", "text").alias("doc")
     words = F.explode(F.array_distinct(matches(F.col("text"), _TERM))).alias("term")

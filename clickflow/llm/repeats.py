@@ -31,6 +31,8 @@ from clickflow.llm.rolling import RollingHash, buffer_parts, text_buffer
 
 #: Bytes hashed at once; longer texts are cut into overlapping parts of this size.
 PART_BYTES = 1 << 20
+#: Anchors with more than one in ``FREQUENT`` of all runs are looked up in ``SALTS`` tasks each.
+FREQUENT, SALTS = 2000, 64
 
 
 def _text_parts(column: pa.Array, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -136,8 +138,8 @@ def repeated_spans(docs: DataFrame, threshold: int, gram: int, text_col: str, id
         texts, runs, f"doc {doc_type}, start int, length int, anchor bigint, body bigint"
     )
 
-    anchors = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    met = every.join(anchors, "anchor").withColumn("run", F.monotonically_increasing_id())
+    anchors = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    met = _with_anchors(every, anchors).withColumn("run", F.monotonically_increasing_id())
     met = stored(met, "anchored-runs")
 
     bodies = met.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min("run").alias("run"))
@@ -163,6 +165,22 @@ def repeated_spans(docs: DataFrame, threshold: int, gram: int, text_col: str, id
     return equal.select("doc", whole.alias("spans")).union(shared.select("doc", one.alias("spans")))
 
 
+def _with_anchors(runs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``runs`` whose anchor is in ``anchors`` (anchor, n).
+
+    A passage that very many texts share has very many runs with one anchor. These are dealt
+    out over ``SALTS`` tasks, and such anchors, of which there are few, are copied to each.
+    """
+    total = anchors.agg(F.sum("n")).first()[0] or 0
+    # Fewer than FREQUENT anchors can have so large a share of all runs.
+    frequent = anchors.where(F.col("n") > total / FREQUENT).select("anchor", F.lit(SALTS).alias("salts"))
+    dealt = runs.join(F.broadcast(frequent), "anchor", "left")
+    dealt = dealt.withColumn("salt", F.pmod(F.xxhash64("doc", "start"), F.coalesce("salts", F.lit(1))).cast("int"))
+    copies = anchors.join(F.broadcast(frequent), "anchor", "left")
+    copies = copies.select("anchor", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt"))
+    return dealt.join(copies, ["anchor", "salt"]).select(runs.columns)
+
+
 def remove_repeats(
     docs: DataFrame,
     threshold: int = 200,
