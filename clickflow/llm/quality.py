@@ -184,7 +184,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str
     """The documents of up to ``rows`` labels, chosen by a hash of their ids."""
     chosen = labels.where(F.col(label).isNotNull()).select(F.col(id_col).alias("labelled"), F.col(label).alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "_label").limit(rows)
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
+    # The sample only trains, so it can do without columns that have these names already.
+    others = docs.drop("labelled", "_label")
+    return others.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id") -> DataFrame:
