@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from clickflow.operators import cells, counters
 from clickflow.streaming.counter_store import CounterStore, latest_attempts, read_snapshot, totals_with_snapshot, write_snapshot
 
@@ -264,3 +266,27 @@ def test_a_few_keys_open_only_the_files_that_can_hold_them(spark, tmp_dir):
     files = [f for f in found.inputFiles() if "/totals/" in f]
     everything = [f for f in store.totals().inputFiles() if "/totals/" in f]
     assert len(files) <= 2 < len(everything)
+
+
+def test_many_batches_of_a_run_are_written_at_once(spark, tmp_dir):
+    # Made-up increments: one batch was written twice, one has a single counter.
+    rows = [(0, 0, "course", "20240105", None, 101, 3), (0, 0, "referrer", "20240105", "a.example", 101, 1),
+            (1, 0, "course", "20240105", None, 101, 9), (1, 1, "course", "20240105", None, 101, 5), (2, 0, "course", "20240106", None, 7, 1)]
+    deltas = spark.createDataFrame(rows, f"batch_id bigint, attempt int, counter string, {COLS}")
+    at_once, one_by_one = CounterStore(spark, f"{tmp_dir}/a"), CounterStore(spark, f"{tmp_dir}/b")
+    for _ in range(2):  # a repeated write changes nothing
+        at_once.write_run("run 1", deltas)
+    for batch, attempt in sorted({row[:2] for row in rows}):
+        own = deltas.where((F.col("batch_id") == batch) & (F.col("attempt") == attempt))
+        names = {row[2] for row in rows if row[:2] == (batch, attempt)}
+        one_by_one.write_counters({name: own.where(F.col("counter") == name) for name in names}, "run 1", batch, attempt)
+    expected = {("course", "20240105", None, 101): 8, ("referrer", "20240105", "a.example", 101): 1, ("course", "20240106", None, 7): 1}
+    for store in (at_once, one_by_one):
+        assert _totals(store.totals()) == expected
+    assert sorted(at_once.live_batches().collect()) == sorted(one_by_one.live_batches().collect())
+    assert at_once.stored_rows().select("file").distinct().count() == 4  # a file for each batch and counter that counts
+    at_once.rollup()
+    at_once.write_batch("course", "run 1", 2, spark.createDataFrame([("20240106", None, 7, 2)], COLS))
+    assert _totals(at_once.totals()) == expected | {("course", "20240106", None, 7): 2}
+    at_once.rollup()
+    assert at_once.remove_covered(grace=0) > 0 and _totals(at_once.totals())["course", "20240106", None, 7] == 2
