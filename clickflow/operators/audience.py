@@ -10,6 +10,7 @@ from clickflow.operators.access_log import COORDS
 
 #: Courses of one visitor that are paired with each other at a time.
 COURSES_AT_ONCE = 64
+DAY_MICROS = 86_400_000_000
 
 
 def related_courses(course_rows: DataFrame, k: int = 10, courses_at_once: int = COURSES_AT_ONCE) -> DataFrame:
@@ -145,17 +146,29 @@ def course_owner_clicks(course_rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Clicks per day, course and the owner whom the course had at the time of the click.
 
     Owners are cell writes (``course_<id>``, ``meta``, ``owner``) that hold from their version,
-    in microseconds, until the next one. Clicks are first counted per second.
+    in microseconds, until the next one. Clicks are first counted per second. Clicks and writes
+    of a course are then put in order together, day by day, and each day begins with the
+    last owner of the days before it.
     """
     named = (F.col("family") == "meta") & (F.col("qualifier") == "owner") & F.col("row_key").startswith("course_")
-    writes = cells.where(named).groupBy("row_key", "version").agg(F.max("value").alias("owner"))
-    until = F.lead("version").over(Window.partitionBy("row_key").orderBy("version")).alias("until")
-    owned = writes.select("row_key", F.col("version").alias("since"), until, "owner")
+    writes = cells.where(named & F.col("version").isNotNull()).groupBy("row_key", "version").agg(F.max("value").alias("owner"))
     seconds = course_rows.groupBy("course_id", "ts").agg(F.count(F.lit(1)).alias("n"))
-    seconds = seconds.withColumn("course_key", F.concat(F.lit("course_"), F.col("course_id").cast("string")))
-    time = F.unix_micros("ts")
-    holds = (F.col("since") <= time) & (F.col("until").isNull() | (time < F.col("until")))
-    credited = seconds.join(owned, (F.col("course_key") == F.col("row_key")) & holds, "left")
-    return credited.groupBy(day_key(F.col("ts")).alias("day"), "course_id", "owner").agg(
+    seconds = seconds.select(
+        F.concat(F.lit("course_"), F.col("course_id").cast("string")).alias("row_key"),
+        F.unix_micros("ts").alias("at"),
+        day_key(F.col("ts")).alias("day"),
+        "course_id",
+        "n",
+    )
+    written = F.struct(F.col("version").alias("since"), "owner").alias("written")
+    timeline = seconds.unionByName(writes.select("row_key", F.col("version").alias("at"), written), allowMissingColumns=True)
+    timeline = timeline.withColumn("span", F.floor(F.col("at") / F.lit(DAY_MICROS)).cast("bigint"))
+    # Writes at the very moment of a click count as before it.
+    until_now = Window.partitionBy("row_key", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = timeline.withColumn("held", F.last("written", ignorenulls=True).over(until_now))
+    held = held.groupBy("row_key", "span", "day", "course_id", "held").agg(F.sum("n").alias("n"))
+    days_before = Window.partitionBy("row_key").orderBy("span").rangeBetween(Window.unboundedPreceding, -1)
+    credited = held.withColumn("held", F.coalesce("held", F.max("held").over(days_before))).where(F.col("n").isNotNull())
+    return credited.groupBy("day", "course_id", F.col("held.owner").alias("owner")).agg(
         F.sum("n").cast("bigint").alias("clicks")
     )

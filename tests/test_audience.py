@@ -153,3 +153,21 @@ def test_agent_log_patterns(spark, data_root, name):
     assert_same(found.where(~broken), con, f"SELECT * FROM ({text_sql.AGENT_LOG_PATTERNS_SQL}) WHERE pattern NOT LIKE '%\\x%'")
     events = spark.read.parquet(f"{folder}/agent_events.parquet")
     assert found.agg(F.sum("events")).first()[0] == events.select("event_id").distinct().count()
+
+
+def test_owners_are_credited_without_pairing_clicks_and_writes(spark):
+    # Made-up clicks and owners: days without a write, a write at the moment of a click, a null and an empty owner.
+    start = datetime(2026, 3, 2, 12)
+    us = lambda hours: int(start.timestamp() * 10**6) + int(hours * 3600 * 10**6)
+    clicks = [(7, start + timedelta(hours=h)) for h in (-30, 0, 0, 1, 50, 51, 80, 100)] + [(8, start)]
+    writes = [("course_7", us(-1), "ann"), ("course_7", us(1), "bob"), ("course_7", us(1), "abe"), ("course_7", us(50.5), ""),
+              ("course_7", us(60), None), ("course_7", us(99), "eve"), ("course_07", us(-9), "no one")]
+    cells = spark.createDataFrame(writes, "row_key string, version bigint, value string")
+    cells = cells.select("*", F.lit("meta").alias("family"), F.lit("owner").alias("qualifier"))
+    found = audience.course_owner_clicks(spark.createDataFrame(clicks, "course_id int, ts timestamp"), cells.union(cells))
+    assert rows_of(found) == sorted([
+        ("20260301", 7, None, 1), ("20260302", 7, "ann", 2), ("20260302", 7, "bob", 1), ("20260302", 8, None, 1),
+        ("20260304", 7, "bob", 1), ("20260304", 7, "", 1), ("20260305", 7, None, 1), ("20260306", 7, "eve", 1),
+    ], key=repr)
+    # A join would compare each click of a course with each of its writes.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
