@@ -21,10 +21,24 @@ def _bucket(ts, seconds: int):
     return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("bigint")
 
 
+def _dealt(rows: DataFrame, keys: list[str], tasks: int | None) -> DataFrame:
+    """``rows`` shuffled on ``keys``, over ``tasks`` tasks or as many as the session's settings say."""
+    return rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+
+
+def _by_client(rows: DataFrame, bucket_seconds: int, tasks: int | None) -> DataFrame:
+    """``rows`` (ip, ts, ...) with their time ``bucket``, shuffled on client and bucket: all later steps need no other."""
+    # Stating the join keys' non-null filter here keeps both branches' shuffles identical, so Spark reuses one.
+    rows = rows.withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)).where(
+        F.col("ip").isNotNull() & F.col("bucket").isNotNull()
+    )
+    return _dealt(rows, ["ip", "bucket"], tasks)
+
+
 def _in_sessions(
-    rows: DataFrame, keys: list[str], measures: dict[str, Column], used: Column, gap_seconds: int, bucket_seconds: int
+    rows: DataFrame, keys: list[str], measures: dict[str, Column], used: Column, gap_seconds: int
 ) -> DataFrame:
-    """``rows`` (ip, ts, ...) summed up per session and ``keys``: ip, session_start, last_ts and ``measures``.
+    """``rows`` (ip, bucket, ts, ...) summed up per session and ``keys``: ip, session_start, last_ts and ``measures``.
 
     A session can give several rows, one per time bucket that it touches. Rows are ordered
     only within (client, bucket); a small per-bucket summary, ordered per client, tells which
@@ -33,10 +47,6 @@ def _in_sessions(
     """
     gap_us = F.lit(gap_seconds * 1_000_000)
     us = F.unix_micros
-    # Stating the join keys' non-null filter here keeps both branches' shuffles identical, so Spark reuses one.
-    rows = rows.withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)).where(
-        F.col("ip").isNotNull() & F.col("bucket").isNotNull()
-    )
     w = Window.partitionBy("ip", "bucket").orderBy("ts")
     prev = F.lag("ts").over(w)
     # A row that opens a session inside its bucket, judged from the previous row of the bucket;
@@ -70,22 +80,25 @@ def _in_sessions(
     )
 
 
-def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def visitor_sessions(
+    clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """Sessions per client: a new session starts after more than ``gap_seconds`` of inactivity.
 
     Output: ip, session_start, session_end, events (rows, repeats included),
     courses (distinct non-zero course ids). Sessions may cross midnight.
 
-    Rows are first collapsed to (client, second, course) with a map-side
-    partial count: log times have one-second resolution, so an hour bucket of
-    one client then holds at most 3,600 x courses rows however hot the client
-    or however many copies of a line arrive.
+    Before they are ordered, rows are collapsed to (client, second, course) with a
+    count: log times have one-second resolution, so an hour bucket of one client
+    then holds at most 3,600 x courses rows however hot the client or however many
+    copies of a line arrive. ``tasks`` shares the rows out; a long log needs many.
     """
-    collapsed = clicks.groupBy(
-        "ip", "ts", F.when(F.col("course_id") != 0, F.col("course_id")).alias("course")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    course = F.when(F.col("course_id") != 0, F.col("course_id")).alias("course")
+    rows = _by_client(clicks.select("ip", "ts", course), bucket_seconds, tasks)
+    collapsed = rows.groupBy("ip", "bucket", "ts", "course").agg(F.count(F.lit(1)).alias("n"))
     measures = {"events": F.sum("n")}
-    sessions = _in_sessions(collapsed, ["course"], measures, F.col("events") > 0, gap_seconds, bucket_seconds)
+    sessions = _in_sessions(collapsed, ["course"], measures, F.col("events") > 0, gap_seconds)
+    sessions = _dealt(sessions.select("ip", "session_start", "last_ts", "events", "course"), ["ip", "session_start"], tasks)
     return sessions.groupBy("ip", "session_start").agg(
         F.max("last_ts").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),
@@ -93,7 +106,9 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     )
 
 
-def visit_sources(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def visit_sources(
+    clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """Visits and their course clicks per day and referrer host, credited to each visit's first row.
 
     Visits are the sessions of ``visitor_sessions``. The first row is the earliest by ts, topic,
@@ -101,12 +116,13 @@ def visit_sources(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     first collapsed to (client, second), which keeps the first one's host.
     """
     first = F.struct("topic", "partition", "offset", referrer_host(F.col("referer")).alias("host"))
-    collapsed = clicks.groupBy("ip", "ts").agg(
-        F.min(first).alias("first"), F.count_if(F.col("course_id") != 0).alias("n")
-    )
+    rows = clicks.select("ip", "ts", first.alias("first"), (F.col("course_id") != 0).alias("of_course"))
+    rows = _by_client(rows, bucket_seconds, tasks)
+    collapsed = rows.groupBy("ip", "bucket", "ts").agg(F.min("first").alias("first"), F.count_if("of_course").alias("n"))
     measures = {"clicks": F.sum("n"), "source": F.min(F.struct("ts", "first"))}
     used = (F.col("clicks") >= 0) & F.col("source.first").isNotNull()
-    visits = _in_sessions(collapsed, [], measures, used, gap_seconds, bucket_seconds)
+    visits = _in_sessions(collapsed, [], measures, used, gap_seconds)
+    visits = _dealt(visits.select("ip", "session_start", "source", "clicks"), ["ip", "session_start"], tasks)
     visits = visits.groupBy("ip", "session_start").agg(F.min("source").alias("source"), F.sum("clicks").alias("clicks"))
     day = day_key(F.col("session_start")).alias("day")
     return visits.groupBy(day, F.col("source.first.host").alias("host")).agg(
@@ -114,11 +130,13 @@ def visit_sources(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     )
 
 
-def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def course_transitions(
+    course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """Counts of consecutive (from_course, to_course) pairs per client and day.
 
     Rows are ordered by ts, topic, partition, offset within (client, day, hour
-    bucket); the clicks are shuffled once, on those three. Identical repeated rows
+    bucket); the clicks are shuffled once, on those three, over ``tasks`` tasks. Identical repeated rows
     sit next to each other: they are first collapsed to one row with a count, which
     gives n - 1 self pairs and acts as one row towards its neighbours.
 
@@ -134,7 +152,8 @@ def course_transitions(course_rows: DataFrame, bucket_seconds: int = DEFAULT_BUC
         _bucket(F.col("ts"), bucket_seconds).alias("bucket"),
         *order,
         "course_id",
-    ).repartition(*bucket)
+    )
+    rows = _dealt(rows, bucket, tasks)
     collapsed = rows.groupBy(*bucket, *order, "course_id").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*bucket).orderBy(*order)
     course = F.col("course_id")

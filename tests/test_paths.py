@@ -201,3 +201,13 @@ def test_log_is_scanned_and_parsed_once(spark, sf):
     plan = access.course_transition_counts(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     for step in ("Relation [", "split(regexp_replace(", "split(rtrim(", "regexp_extract(", "gettimestamp("):
         assert plan.count(step) == 1, step
+
+
+def test_a_long_log_is_ordered_by_more_tasks(spark, sf, monkeypatch):
+    few = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(access, "ORDERED_AT_ONCE", 1000)
+    tasks = -(-spark.read.parquet(f"{sf}/access_messages.parquet").count() // 1000)
+    assert tasks > few
+    for query in (access.visitor_sessions, access.visit_sources):
+        plan = query(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
