@@ -208,6 +208,6 @@ def test_a_long_log_is_ordered_by_more_tasks(spark, sf, monkeypatch):
     monkeypatch.setattr(access, "ORDERED_AT_ONCE", 1000)
     tasks = -(-spark.read.parquet(f"{sf}/access_messages.parquet").count() // 1000)
     assert tasks > few
-    for query in (access.visitor_sessions, access.visit_sources):
+    for query in (access.course_transition_counts, access.visitor_sessions, access.visit_sources):
         plan = query(spark, sf)._jdf.queryExecution().executedPlan().toString()
         assert f", {tasks}), REPARTITION_BY_NUM" in plan
