@@ -10,15 +10,8 @@ from clickflow.operators import access_log as al
 from clickflow.operators import clicks
 
 
-def clicks_per_host(course_rows: DataFrame) -> DataFrame:
-    """Clicks per (day, host or NULL, course_id): far smaller than the log, and enough for both counters."""
-    return course_rows.groupBy(
-        day_key(F.col("ts")).alias("day"), referrer_host(F.col("referer")).alias("host"), "course_id"
-    ).agg(F.count(F.lit(1)).alias("click_count"))
-
-
 def daily_counters(per_host: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Course totals (sums over hosts) and referrer totals (rows with a host) from ``clicks_per_host``."""
+    """Course totals (sums over hosts) and referrer totals (rows with a host) from clicks per (day, host, course_id)."""
     course = per_host.groupBy("day", "course_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
     referrer = per_host.where(F.col("host").isNotNull())
     return course, referrer
@@ -31,7 +24,7 @@ def click_backfill(messages: DataFrame, out: str) -> None:
     with their reason. Each output folder is replaced as a whole, so a rerun
     overwrites instead of adding.
     """
-    both = _clicks_and_rejects(al.classify_messages(messages)).persist()
+    both = clicks_and_rejects(al.classify_messages(messages)).persist()
     per_host = both.where(F.col("reject").isNull())
     course, referrer = daily_counters(per_host)
     static = {"partitionOverwriteMode": "static"}
@@ -39,13 +32,11 @@ def click_backfill(messages: DataFrame, out: str) -> None:
     course.hint("rebalance", "day").write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/course")
     referrer = referrer.select("day", "host", "course_id", "click_count").hint("rebalance", "day")
     referrer.write.mode("overwrite").options(**static).partitionBy("day").parquet(f"{out}/referrer")
-    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("click_count")))
-    rejects = both.where(F.col("reject").isNotNull()).select("reject.*", copies.alias("copy")).drop("copy")
-    rejects.write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
+    reject_rows(both).write.mode("overwrite").options(**static).parquet(f"{out}/rejects")
     both.unpersist()
 
 
-def _clicks_and_rejects(classified: DataFrame) -> DataFrame:
+def clicks_and_rejects(classified: DataFrame) -> DataFrame:
     """Clicks per (day, host or NULL, course_id), and each ``reject`` with its number of copies.
 
     One pass over the archive gives both; neither is more than a small part of it.
@@ -64,6 +55,12 @@ def _clicks_and_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def reject_rows(both: DataFrame) -> DataFrame:
+    """Each reject of ``clicks_and_rejects`` as often as it came."""
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("click_count")))
+    return both.where(F.col("reject").isNotNull()).select("reject.*", copies.alias("copy")).drop("copy")
+
+
 def read_backfill(spark: SparkSession, out: str) -> DataFrame:
     """The backfilled counters as (counter, day, host, course_id, click_count)."""
     course = spark.read.schema("course_id INT, click_count BIGINT, day STRING").parquet(f"{out}/course")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators import access_log as al
 from clickflow.operators import blocklist, clicks, words
-from clickflow.operators.backfill import clicks_per_host, daily_counters
+from clickflow.operators.backfill import clicks_and_rejects, daily_counters, reject_rows
 from clickflow.session import builder, shared_root
 from clickflow.sinks import append_jdbc, preview
 from clickflow.sources.streams import read_kafka
@@ -56,25 +56,22 @@ class _RunId:
 def click_stats_batch(store: CounterStore, rejects_root: str, run_id: Callable[[], str]):
     """The per-batch step of the click statistics job.
 
-    Parses the batch once (persisted) and writes its rejects. Both counters
-    come from one small per-(day, host, course) aggregate, also computed once;
-    each write replaces the batch's own folder.
+    Parses the batch once. What is persisted is small: clicks per (day, host, course), which
+    give both counters, and the rejects. Each write replaces the batch's own folder.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = run_id()
-        classified = al.classify_messages(batch)
 
-        def rejects(c: DataFrame) -> None:
-            _write_batch_dir(al.rejected_rows(c), f"{rejects_root}/run_id={run}", batch_id)
+        def rejects(both: DataFrame) -> None:
+            _write_batch_dir(reject_rows(both), f"{rejects_root}/run_id={run}", batch_id)
 
-        def counters(c: DataFrame) -> None:
-            per_host = clicks_per_host(al.course_clicks(al.parsed_rows(c)))
-            course, referrer = daily_counters(per_host)
+        def counters(both: DataFrame) -> None:
+            course, referrer = daily_counters(both.where(F.col("reject").isNull()))
             course = course.withColumn("host", F.lit(None).cast("string"))
-            fan_out(per_host, lambda _: store.write_counters({"course": course, "referrer": referrer}, run, batch_id))
+            store.write_counters({"course": course, "referrer": referrer}, run, batch_id)
 
-        fan_out(classified, rejects, counters)
+        fan_out(clicks_and_rejects(al.classify_messages(batch)), rejects, counters)
 
     return process
 

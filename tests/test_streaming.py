@@ -282,3 +282,12 @@ def test_rejects_of_the_job_equal_those_of_the_table(spark, sf):
     rows = stored.drop("run_id", "batch_id")
     expected = access.access_log_rejects(spark, sf).select(rows.columns)
     assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
+
+
+def test_click_stats_keeps_no_parsed_lines_in_memory(spark, sf, tmp_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "fan_out", lambda df, *writers: (kept.append(df.count()), [write(df) for write in writers]))
+    batch = _messages(spark, sf)
+    store = CounterStore(spark, os.path.join(tmp_dir, "counters"))
+    jobs.click_stats_batch(store, os.path.join(tmp_dir, "rejects"), lambda: "run")(batch, 0)
+    assert len(kept) == 1 and kept[0] < batch.count() / 2
