@@ -291,3 +291,6 @@ def test_click_stats_keeps_no_parsed_lines_in_memory(spark, sf, tmp_dir, monkeyp
     store = CounterStore(spark, os.path.join(tmp_dir, "counters"))
     jobs.click_stats_batch(store, os.path.join(tmp_dir, "rejects"), lambda: "run")(batch, 0)
     assert len(kept) == 1 and kept[0] < batch.count() / 2
+    rejects = jobs.read_rejects(spark, tmp_dir).select("topic", "partition", "offset", "line", "reason")
+    expected = al.access_log_rejects(batch).select(*rejects.columns)
+    assert rejects.exceptAll(expected).isEmpty() and expected.exceptAll(rejects).isEmpty()
