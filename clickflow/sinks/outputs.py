@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 def preview(df: DataFrame, rows: int | None = 10, label: str | None = None) -> None:
     """Print an unordered sample of at most ``rows`` rows (a cheap ``limit``, no sort).
 
-    With ``rows`` None all rows are printed, fetched one partition at a time.
+    With ``rows`` None all rows are printed, fetched one partition at a time. They are put into
+    lines where they are, and come as a few long texts instead of very many rows.
     """
     if rows is not None and rows <= 0:
         return
@@ -19,9 +23,15 @@ def preview(df: DataFrame, rows: int | None = 10, label: str | None = None) -> N
         df.show(rows, truncate=False)
         return
     print(" | ".join(df.columns))
-    for row in df.toLocalIterator():
-        print(" | ".join(map(str, row)))
 
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"lines": ["\n".join(batch.column(0).to_pylist())]})
+
+    values = [F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("None")) for name in df.columns]
+    for piece in df.select(F.concat_ws(" | ", *values).alias("lines")).mapInArrow(joined, "lines string").toLocalIterator():
+        print(piece["lines"])
 
 def append_jdbc(
     df: DataFrame,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickflow.sinks.outputs import _kafka_options, message_frame
+from clickflow.sinks.outputs import _kafka_options, message_frame, preview
 from clickflow.sources.streams import kafka_options
 from clickflow.streaming import jobs
 
@@ -55,3 +55,16 @@ def test_topic_io_without_connector_fails_clearly(spark):
     df = spark.createDataFrame([("a",)], "line string")
     with pytest.raises(Exception, match="(?i)kafka"):
         publish_messages(df, "localhost:1", "clean")
+
+
+def test_all_rows_are_printed_from_a_few_long_texts(spark, capsys, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame as Fetched
+
+    fetched, fetch = [], Fetched.toLocalIterator
+    monkeypatch.setattr(Fetched, "toLocalIterator", lambda df, *a: (fetched.append(row) or row for row in fetch(df, *a)))
+    rows = spark.range(0, 5000, 1, 2).selectExpr("timestamp '2026-03-02 10:00:00' AS batch_start", "IF(id = 3, NULL, 'w' || id) AS word", "id AS count")
+    preview(rows, None, "Batch: 1")
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[1:4] == ["Batch: 1", "-------------------------------------------", "batch_start | word | count"]
+    assert lines[4:] == [f"2026-03-02 10:00:00 | {None if i == 3 else f'w{i}'} | {i}" for i in range(5000)]
+    assert len(fetched) < 10
